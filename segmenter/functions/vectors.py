@@ -49,19 +49,23 @@ def vec_norm(a: ColumnOrName) -> Column:
     return F.sqrt(F.aggregate(a, F.lit(0.0).cast("double"), lambda s, x: s + x * x))
 
 
-def is_usable(v: ColumnOrName) -> Column:
+def is_usable(v: ColumnOrName, null_elements: bool = True) -> Column:
     """True for a non-empty vector whose elements are all non-NULL and finite
-    and not all zero. Such vectors have a defined cosine distance."""
+    and not all zero. Such vectors have a defined cosine distance.
+
+    Finiteness and the zero test use ``array_max`` / ``array_min`` (NaN sorts
+    above every number), which run in generated code. Pass
+    ``null_elements=False`` for vectors that cannot hold NULL elements (such
+    as parsed text) to skip the per-element NULL check.
+    """
     v = _col(v)
-    finite = F.forall(
-        v,
-        lambda x: x.isNotNull()
-        & ~F.isnan(x)
-        & (x != F.lit(float("inf")))
-        & (x != F.lit(float("-inf"))),
-    )
-    nonzero = F.exists(v, lambda x: x != 0)
-    return F.coalesce(v.isNotNull() & (F.size(v) > 0) & finite & nonzero, F.lit(False))
+    hi, lo = F.array_max(v), F.array_min(v)
+    finite = ~F.isnan(hi) & (hi < F.lit(float("inf"))) & (lo > F.lit(float("-inf")))
+    nonzero = (hi != 0) | (lo != 0)
+    test = v.isNotNull() & (F.size(v) > 0) & finite & nonzero
+    if null_elements:
+        test = test & F.forall(v, lambda x: x.isNotNull())
+    return F.coalesce(test, F.lit(False))
 
 
 def cosine_distance(a: ColumnOrName, b: ColumnOrName) -> Column:

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from segmenter.functions.vectors import is_usable
+from segmenter.session import ship_package
 from segmenter.operators.nearest import (
     CenterModel,
     label_points,
@@ -134,6 +135,7 @@ def assign_pass(points: DataFrame, model: CenterModel, vector_col: str = "vector
     """Runs one distributed assignment and returns per-cluster counts, costs
     and vector sums (collected: at most k rows)."""
     spark = points.sparkSession
+    ship_package(spark)
     dim = model.dim
     k_max = int(model.ids.max()) + 1 if model.k else 0
     schema = T.StructType(
@@ -259,27 +261,28 @@ def fit(
     """
     spark = points.sparkSession
     history: list[tuple[int, float, float, bool]] = []
-    state = _load_state(spark, state_dir) if state_dir else None
-    if state is not None:
-        rows, history = state
-        model = CenterModel.from_arrays([r[0] for r in rows], np.array([r[1] for r in rows], dtype=np.float64))
-    elif initial_centers is not None:
-        model = CenterModel.from_dataframe(initial_centers)
-    else:
-        seeds = sample_centers(points, k, seed, key_cols, tie_cols, vector_col)
-        model = CenterModel.from_dataframe(seeds.select("cluster_id", F.col(vector_col).alias("center")))
-        if model.k == 0:
-            raise ValueError("no usable points to seed from")
-    usable = points.where(is_usable(F.col(vector_col))).select(vector_col)
-    if model.k:
+    keep = list(dict.fromkeys([*key_cols, *tie_cols, vector_col]))
+    usable = cache_points(points.where(is_usable(F.col(vector_col))).select(*keep))
+    try:
+        state = _load_state(spark, state_dir) if state_dir else None
+        if state is not None:
+            rows, history = state
+            matrix = np.array([r[1] for r in rows], dtype=np.float64)
+            model = CenterModel.from_arrays([r[0] for r in rows], matrix)
+        elif initial_centers is not None:
+            model = CenterModel.from_dataframe(initial_centers)
+        else:
+            seeds = _top_seeds(usable, k, seed, key_cols, tie_cols, vector_col)
+            model = CenterModel.from_dataframe(seeds)
+            if model.k == 0:
+                raise ValueError("no usable points to seed from")
         dims = usable.agg(F.min(F.size(vector_col)), F.max(F.size(vector_col))).first()
-        if dims[0] is not None and (dims[0] != model.dim or dims[1] != model.dim):
+        if dims[0] is not None and model.k and (dims[0] != model.dim or dims[1] != model.dim):
             raise ValueError(f"points of dimension {dims[0]}..{dims[1]} do not match centers of {model.dim}")
-    usable = usable.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+        vectors = usable.select(vector_col)
         converged = bool(history and history[-1][3])
         while len(history) < max_iter and not converged:
-            stats = assign_pass(usable, model, vector_col)
+            stats = assign_pass(vectors, model, vector_col)
             new, shift = updated_centers(model, stats)
             max_shift = float(shift.max()) if len(shift) else 0.0
             converged = max_shift < threshold
@@ -297,6 +300,35 @@ def fit(
     return FitResult(model, history)
 
 
+def cache_points(points: DataFrame) -> DataFrame:
+    """Persists points for repeated passes (memory, spilling to disk).
+
+    A small input that landed in fewer partitions than the session has cores
+    is spread over the cores first, since every pass is CPU-bound; a large
+    input already has many partitions and is cached as it is."""
+    spark = points.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    cached = points.persist(StorageLevel.MEMORY_AND_DISK)
+    n = cached.count()
+    if cached.rdd.getNumPartitions() < cores and n >= 2 * cores:
+        spread = points.repartition(cores).persist(StorageLevel.MEMORY_AND_DISK)
+        spread.count()
+        cached.unpersist()
+        cached = spread
+    return cached
+
+
+def _top_seeds(usable: DataFrame, k: int, seed: int, key_cols, tie_cols, vector_col: str) -> DataFrame:
+    """``cluster_id, center`` of the first k points in seed order."""
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    order = seed_order(seed, list(key_cols), list(tie_cols))
+    top = usable.orderBy(*order).limit(k).select(*[o.alias(f"_o{i}") for i, o in enumerate(order)], vector_col)
+    rows = sorted(top.collect(), key=lambda r: tuple(r[f"_o{i}"] for i in range(len(order))))
+    data = [(i, list(r[vector_col])) for i, r in enumerate(rows)]
+    return usable.sparkSession.createDataFrame(data, CENTERS_SCHEMA)
+
+
 def final_cost(points: DataFrame, model: CenterModel, vector_col: str = "vector") -> tuple[float, int]:
     """Sum of distances of usable points to their nearest center, and the
     number of points counted."""

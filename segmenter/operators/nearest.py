@@ -30,6 +30,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from segmenter.session import ship_package
+
 # Largest center block sent to tasks in one broadcast (bytes of float64).
 DEFAULT_MAX_BLOCK_BYTES = 64 * 1024 * 1024
 # Rows of points multiplied at once inside a task, bounding task memory to
@@ -257,6 +259,7 @@ def label_points(
     ``exclude_col`` names an INT column whose center id may not be chosen
     for that row (used to find each center's nearest *other* center)."""
     spark = points.sparkSession
+    ship_package(spark)
     base = points.drop("cluster_id", "distance")
     fields = [f for f in base.schema.fields]
     out_schema = T.StructType(

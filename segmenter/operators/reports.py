@@ -6,11 +6,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from segmenter.operators.nearest import CenterModel, usable_rows, vectors_to_matrix
+from segmenter.session import ship_package
 
 
 def cluster_sizes(labelled: DataFrame) -> DataFrame:
@@ -134,17 +136,28 @@ def _silhouette_batches(sums_bc, dim: int):
 
 
 def silhouette(members: DataFrame) -> DataFrame:
-    """Per cluster: members and mean silhouette (members must be usable)."""
+    """Per cluster: members and mean silhouette (members must be usable).
+
+    Two passes over the cached members: a native aggregate of per-cluster
+    unit-vector sums (k rows, collected and broadcast), then an Arrow stage
+    scoring each member against those sums."""
     spark = members.sparkSession
-    stats = members.agg(F.max(F.size("vector"))).first()[0]
-    dim = int(stats or 0)
-    unit = F.transform("vector", lambda x: x / F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, v: s + v * v)))
-    aggs = [F.count(F.lit(1)).alias("n")] + [F.sum(unit[j]).alias(f"u{j}") for j in range(dim)]
-    rows = members.groupBy("cluster_id").agg(*aggs).orderBy("cluster_id").collect()
-    ids = np.array([r["cluster_id"] for r in rows], dtype=np.int64)
-    counts = np.array([r["n"] for r in rows], dtype=np.int64)
-    unit_sums = np.array([[r[f"u{j}"] for j in range(dim)] for r in rows], dtype=np.float64).reshape(len(rows), dim)
-    bc = spark.sparkContext.broadcast((ids, unit_sums, counts))
-    schema = T.StructType([T.StructField("cluster_id", T.IntegerType()), T.StructField("s", T.DoubleType())])
-    scored = members.select("cluster_id", "vector").mapInArrow(_silhouette_batches(bc, dim), schema)
-    return scored.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("members"), F.avg("s").alias("silhouette"))
+    ship_package(spark)
+    members = members.select("cluster_id", "vector").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        dim = int(members.agg(F.max(F.size("vector"))).first()[0] or 0)
+        norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, v: s + v * v))
+        unit = members.withColumn("_u", F.transform("vector", lambda x: x / norm))
+        aggs = [F.count(F.lit(1)).alias("n")] + [F.sum(F.col("_u")[j]).alias(f"u{j}") for j in range(dim)]
+        rows = unit.groupBy("cluster_id").agg(*aggs).orderBy("cluster_id").collect()
+        ids = np.array([r["cluster_id"] for r in rows], dtype=np.int64)
+        counts = np.array([r["n"] for r in rows], dtype=np.int64)
+        unit_sums = np.array([[r[f"u{j}"] for j in range(dim)] for r in rows], dtype=np.float64)
+        unit_sums = unit_sums.reshape(len(rows), dim)
+        bc = spark.sparkContext.broadcast((ids, unit_sums, counts))
+        schema = T.StructType([T.StructField("cluster_id", T.IntegerType()), T.StructField("s", T.DoubleType())])
+        scored = members.mapInArrow(_silhouette_batches(bc, dim), schema)
+        out = scored.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("members"), F.avg("s").alias("silhouette"))
+        return spark.createDataFrame(out.collect(), out.schema)
+    finally:
+        members.unpersist()

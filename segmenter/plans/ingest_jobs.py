@@ -48,13 +48,15 @@ def parse_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_classes(lines: DataFrame) -> DataFrame:
-    """Adds ``quality``: short, bad_tag, bad_vector, unusable or usable."""
-    df = L.classify(lines)
-    vec = L.parse_vector_text(F.col("vector_text"))
-    quality = F.coalesce(
-        F.col("reason"), F.when(is_usable(vec), F.lit("usable")).otherwise(F.lit("unusable"))
-    )
-    return df.withColumn("quality", quality)
+    """Adds ``quality``: short, bad_tag, bad_vector, unusable or usable.
+
+    The vector is parsed in its own projection and tested in the next one;
+    Catalyst keeps the two apart rather than copy the parse into every test.
+    """
+    df = L.classify(lines).withColumn("_vector", L.parse_vector_text(F.col("vector_text")))
+    usable = is_usable(F.col("_vector"), null_elements=False)
+    quality = F.coalesce(F.col("reason"), F.when(usable, F.lit("usable")).otherwise(F.lit("unusable")))
+    return df.withColumn("quality", quality).drop("_vector")
 
 
 def quality_counts(classified: DataFrame, group_col: str = "batch") -> DataFrame:

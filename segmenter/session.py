@@ -26,3 +26,25 @@ def scratch_dir(spark: SparkSession) -> str:
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="segmenter-"))
         return scratch_dir(spark)
     raise RuntimeError("set spark.checkpoint.dir to a shared folder for training state")
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes this package importable on executors' Python workers by adding
+    a zip of it to the session (once per session), as ``--py-files`` would."""
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_segmenter_shipped", False):
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="segmenter-pkg-")
+    archive = os.path.join(folder, "segmenter.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for base, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    sc.addPyFile(archive)
+    sc._segmenter_shipped = True

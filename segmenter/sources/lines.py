@@ -77,10 +77,11 @@ def vector_text_ok(vector_text: Column) -> Column:
 def parse_vector_text(vector_text: Column) -> Column:
     """Parses a valid vector text into ARRAY<DOUBLE>; NULL when invalid.
 
+    The text is checked by :data:`VECTOR_TEXT` first; the split is then a
+    plain comma split and the cast trims white space around each token.
     NaN and infinities are kept as such.
     """
-    body = F.regexp_replace(strip_trailing_commas(vector_text), r"^\s+|\s+$", "")
-    tokens = F.split(body, r"\s*,\s*", -1)
+    tokens = F.split(strip_trailing_commas(vector_text), ",", -1)
     return F.when(vector_text_ok(vector_text), tokens.cast("array<double>"))
 
 
