@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 # Layouts and the regular expression that captures their fields in order
 # (year, month, day, hour, minute).
 LAYOUTS = {
-    "yyyyMMdd": r"^(\d{4})(\d{2})(\d{2})$",
-    "yyyyMMddHH": r"^(\d{4})(\d{2})(\d{2})(\d{2})$",
-    "yyyyMMddHHmm": r"^(\d{4})(\d{2})(\d{2})(\d{2})(\d{2})$",
-    "yyyy/MM/dd/HH/mm": r"^(\d{4})/(\d{2})/(\d{2})/(\d{2})/(\d{2})$",
+    "yyyyMMdd": r"^(\d{4})(\d{2})(\d{2})\z",
+    "yyyyMMddHH": r"^(\d{4})(\d{2})(\d{2})(\d{2})\z",
+    "yyyyMMddHHmm": r"^(\d{4})(\d{2})(\d{2})(\d{2})(\d{2})\z",
+    "yyyy/MM/dd/HH/mm": r"^(\d{4})/(\d{2})/(\d{2})/(\d{2})/(\d{2})\z",
 }
 
 _FORMATS = {

@@ -91,3 +91,27 @@ def center_match_between_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return matched.select(
         F.col("new_id").alias("cluster_id"), F.col("cluster_id").alias("matched_cluster_id"), "distance"
     )
+
+
+# DuckDB statements over a view named ``center_lines``.
+READ_CENTER_TEXT_SQL = r"""
+WITH d AS (SELECT DISTINCT run_day, line FROM center_lines),
+p AS (
+    SELECT run_day, CAST(regexp_extract(line, '^\((-?[0-9]+),List\((.*)\)\)$', 1) AS INTEGER) AS center_no,
+           list_transform(string_split(regexp_extract(line, '^\((-?[0-9]+),List\((.*)\)\)$', 2), ','),
+                          lambda x: CAST(x AS DOUBLE)) AS center
+    FROM d
+)
+SELECT run_day, center_no - 1 AS cluster_id, center_no, center, CAST(len(center) AS INTEGER) AS dim FROM p
+"""
+
+CENTER_CONVERGENCE_SQL = f"""
+WITH c AS ({READ_CENTER_TEXT_SQL})
+SELECT o.cluster_id,
+       CASE WHEN len(o.center) = len(n.center) THEN
+            sqrt(list_reduce(list_prepend(0.0::DOUBLE,
+                 list_transform(list_zip(o.center, n.center), lambda z: (z[1] - z[2]) * (z[1] - z[2]))), lambda s, x: s + x))
+       END AS shift,
+       shift < 1e-4 AS settled
+FROM c o JOIN c n ON o.cluster_id = n.cluster_id AND o.run_day = '20240310' AND n.run_day = '20240317'
+"""

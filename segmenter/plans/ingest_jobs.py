@@ -169,3 +169,101 @@ def dimension_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     )
+
+
+# DuckDB statements of what the ingest jobs return, over a view named
+# ``vector_lines``. The digit table maps every non-ASCII decimal digit to its
+# ASCII value, as the tag rule reads digits of any script.
+_DIGITS_FROM, _DIGITS_TO = L._unicode_digit_table()
+
+VECTOR_LINE_FIELDS_SQL = rf"""
+fields AS (
+    SELECT line, day, batch, string_split(regexp_replace(line, '\t+$', ''), chr(9)) AS fs
+    FROM vector_lines
+),
+parsed AS (
+    SELECT line, day, batch, len(fs) AS n_fields, fs[1] AS id, fs[2] AS vector_text,
+           translate(fs[3], '{_DIGITS_FROM}', '{_DIGITS_TO}') AS ascii_tag
+    FROM fields
+),
+tagged AS (
+    SELECT *, CASE WHEN regexp_matches(ascii_tag, '^[+-]?[0-9]+$') THEN try_cast(ascii_tag AS INTEGER) END AS tag,
+           regexp_matches(regexp_replace(vector_text, ',+$', ''), '{L.VECTOR_TEXT}') AS vector_ok
+    FROM parsed
+),
+classified AS (
+    SELECT *, CASE WHEN n_fields < 3 THEN 'short'
+                   WHEN tag IS NULL THEN 'bad_tag'
+                   WHEN NOT coalesce(vector_ok, false) THEN 'bad_vector' END AS reason
+    FROM tagged
+)"""
+
+FILTER_MALFORMED_LINES_SQL = f"""
+WITH {VECTOR_LINE_FIELDS_SQL}
+SELECT line, day, batch FROM classified WHERE n_fields >= 3
+"""
+
+PARSE_VECTOR_RECORDS_SQL = f"""
+WITH {VECTOR_LINE_FIELDS_SQL}
+SELECT id, vector_text, tag FROM classified WHERE n_fields >= 3 AND tag IS NOT NULL
+"""
+
+DEDUP_VECTOR_RECORDS_SQL = f"""
+WITH {VECTOR_LINE_FIELDS_SQL}
+SELECT DISTINCT id, vector_text FROM classified WHERE n_fields >= 3 AND tag IS NOT NULL
+"""
+
+INGEST_VECTOR_LINES_SQL = f"""
+WITH {VECTOR_LINE_FIELDS_SQL},
+records AS (SELECT DISTINCT id, vector_text FROM classified WHERE reason IS NULL)
+SELECT id, vector_text,
+       list_transform(string_split(regexp_replace(vector_text, ',+$', ''), ','), lambda x: CAST(x AS DOUBLE)) AS vector
+FROM records
+"""
+
+QUARANTINE_BAD_LINES_SQL = f"""
+WITH {VECTOR_LINE_FIELDS_SQL}
+SELECT line, day, batch, reason FROM classified WHERE reason IS NOT NULL
+"""
+
+LINE_QUALITY_BY_BATCH_SQL = f"""
+WITH {VECTOR_LINE_FIELDS_SQL},
+vectors AS (
+    SELECT batch, reason,
+           list_transform(string_split(regexp_replace(vector_text, ',+$', ''), ','),
+                          lambda x: CAST(x AS DOUBLE)) AS v
+    FROM classified
+),
+q AS (
+    SELECT batch, coalesce(reason, CASE WHEN len(v) > 0
+            AND list_aggregate(list_transform(v, lambda x: isfinite(x)), 'bool_and')
+            AND list_aggregate(list_transform(v, lambda x: x <> 0), 'bool_or') THEN 'usable' ELSE 'unusable' END) AS quality
+    FROM vectors
+)
+SELECT batch, count(*) AS lines,
+       count(*) FILTER (WHERE quality = 'short') AS short,
+       count(*) FILTER (WHERE quality = 'bad_tag') AS bad_tag,
+       count(*) FILTER (WHERE quality = 'bad_vector') AS bad_vector,
+       count(*) FILTER (WHERE quality = 'unusable') AS unusable,
+       count(*) FILTER (WHERE quality = 'usable') AS usable
+FROM q GROUP BY batch
+"""
+
+TOP_DEVICES_BY_LINES_SQL = f"""
+WITH {VECTOR_LINE_FIELDS_SQL},
+per_id AS (
+    SELECT id, count(*) AS lines, count(DISTINCT vector_text) AS distinct_vectors
+    FROM classified WHERE reason IS NULL GROUP BY id
+)
+SELECT CAST(row_number() OVER (ORDER BY lines DESC, id ASC) AS INTEGER) AS rank, id, lines, distinct_vectors
+FROM per_id ORDER BY lines DESC, id ASC LIMIT 20
+"""
+
+LATE_LINES_BY_BATCH_SQL = r"""
+WITH d AS (
+    SELECT batch, epoch(arrived_at) - epoch(strptime(batch, '%Y%m%d%H')::TIMESTAMP) AS delay FROM vector_lines
+)
+SELECT batch, count(*) AS lines, count(*) FILTER (WHERE delay >= 3600) AS late_lines,
+       max(delay) / 60.0 AS max_delay_minutes
+FROM d GROUP BY batch
+"""

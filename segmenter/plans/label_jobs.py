@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmenter.operators.nearest import label_points
 from segmenter.operators import reports
+from segmenter.operators.nearest import label_points
+from segmenter.plans import center_jobs, ingest_jobs
 from segmenter.plans.common import (
     NEW_RUN,
     OLD_RUN,
@@ -157,3 +158,58 @@ def approx_top_devices(spark: SparkSession, data_dir: str, share: float = 0.01)
     total = kept.count()
     per_id = kept.groupBy("id").agg(F.count(F.lit(1)).alias("lines"))
     return per_id.where(F.col("lines") >= F.lit(share * total))
+
+
+# DuckDB statements over views ``vector_lines`` and ``center_lines``: every
+# usable record against every usable center, keeping the smallest distance
+# (lowest cluster_id on ties).
+LABEL_WITH_SAVED_CENTERS_SQL = f"""
+WITH {ingest_jobs.VECTOR_LINE_FIELDS_SQL},
+records AS (
+    SELECT DISTINCT id, vector_text FROM classified WHERE reason IS NULL
+),
+points AS (
+    SELECT id, vector_text,
+           list_transform(string_split(regexp_replace(vector_text, ',+$', ''), ','), lambda x: CAST(x AS DOUBLE)) AS v
+    FROM records
+),
+centers AS (
+    SELECT cluster_id, center AS c FROM ({center_jobs.READ_CENTER_TEXT_SQL}) WHERE run_day = '20240317'
+),
+usable_points AS (
+    SELECT * FROM points WHERE len(v) > 0
+      AND list_aggregate(list_transform(v, lambda x: isfinite(x)), 'bool_and')
+      AND list_aggregate(list_transform(v, lambda x: x <> 0), 'bool_or')
+),
+usable_centers AS (
+    SELECT * FROM centers WHERE len(c) > 0
+      AND list_aggregate(list_transform(c, lambda x: isfinite(x)), 'bool_and')
+      AND list_aggregate(list_transform(c, lambda x: x <> 0), 'bool_or')
+),
+scored AS (
+    SELECT p.id, p.vector_text, u.cluster_id,
+           1 - list_dot_product(p.v, u.c) / (sqrt(list_dot_product(p.v, p.v)) * sqrt(list_dot_product(u.c, u.c))) AS distance
+    FROM usable_points p JOIN usable_centers u ON len(p.v) = len(u.c)
+),
+best AS (
+    SELECT id, vector_text, cluster_id, distance,
+           row_number() OVER (PARTITION BY id, vector_text ORDER BY distance, cluster_id) AS rn
+    FROM scored
+)
+SELECT p.id, p.vector_text, coalesce(b.cluster_id, -1) AS cluster_id, b.distance
+FROM points p LEFT JOIN best b ON b.rn = 1 AND p.id = b.id AND p.vector_text = b.vector_text
+"""
+
+CLUSTER_SIZES_SQL = f"""
+WITH labelled AS ({LABEL_WITH_SAVED_CENTERS_SQL})
+SELECT cluster_id, count(*) AS n FROM labelled GROUP BY cluster_id
+"""
+
+CLUSTERING_COST_SQL = f"""
+WITH labelled AS ({LABEL_WITH_SAVED_CENTERS_SQL})
+SELECT coalesce(sum(distance) FILTER (WHERE cluster_id >= 0), 0.0) AS cost,
+       count(*) FILTER (WHERE cluster_id >= 0) AS usable,
+       count(*) FILTER (WHERE cluster_id < 0) AS unusable,
+       sum(distance) FILTER (WHERE cluster_id >= 0) / count(*) FILTER (WHERE cluster_id >= 0) AS mean_distance
+FROM labelled
+"""

@@ -112,3 +112,41 @@ def push_audience_list(spark: SparkSession, data_dir: str, day: str = "20240317"
     labels = labelled_snapshots(spark, data_dir).where(F.col("day") == day).select("device_id", "cluster_id")
     joined = listed.join(labels, "device_id", "left")
     return joined.select("device_id", F.coalesce("cluster_id", F.lit(-1)).cast("int").alias("cluster_id"))
+
+
+# DuckDB statements over views named ``user_vectors`` and ``inactive_users``.
+SNAPSHOT_PAIRS_SQL = r"""
+snaps AS (SELECT device_id, day, any_value(vector) AS vector FROM user_vectors GROUP BY device_id, day),
+pairs AS (
+    SELECT device_id, day, lead(day) OVER w AS next_day, vector AS a, lead(vector) OVER w AS b
+    FROM snaps WINDOW w AS (PARTITION BY device_id ORDER BY day)
+),
+p AS (SELECT * FROM pairs WHERE next_day IS NOT NULL)"""
+
+VECTOR_NORMS_SQL = r"""
+WITH snaps AS (SELECT device_id, day, any_value(vector) AS vector FROM user_vectors GROUP BY device_id, day)
+SELECT device_id, day,
+       sqrt(list_reduce(list_prepend(0.0::DOUBLE, list_transform(vector, lambda x: x * x)), lambda s, x: s + x)) AS norm
+FROM snaps
+"""
+
+DOT_PRODUCTS_SQL = f"""
+WITH {SNAPSHOT_PAIRS_SQL}
+SELECT device_id, day, next_day,
+       CASE WHEN len(a) = len(b) THEN
+            list_reduce(list_prepend(0.0::DOUBLE, list_transform(list_zip(a, b), lambda z: z[1] * z[2])), lambda s, x: s + x)
+       END AS dot
+FROM p
+"""
+
+INACTIVE_USERS_WITHOUT_VECTOR_SQL = r"""
+WITH usable AS (
+    SELECT device_id, min(day) AS first_day FROM user_vectors
+    WHERE vector IS NOT NULL AND len(vector) > 0
+      AND list_aggregate(list_transform(vector, lambda x: x IS NOT NULL AND isfinite(x)), 'bool_and')
+      AND list_aggregate(list_transform(vector, lambda x: x <> 0), 'bool_or')
+    GROUP BY device_id
+)
+SELECT DISTINCT i.day, i.device_id FROM inactive_users i LEFT JOIN usable u USING (device_id)
+WHERE u.first_day IS NULL OR u.first_day > i.day
+"""

@@ -41,3 +41,30 @@ def split_day_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year, month and day strings of each export day key."""
     keys = _distinct(spark, data_dir, F.col("day"))
     return keys.select("key", *TK.split_day_key(F.col("key")))
+
+
+# DuckDB statements of the key shifts, over a view named ``vector_lines``.
+HOUR_KEY_DAYS_AGO_SQL = r"""
+SELECT key, strftime(try_strptime(key, '%Y%m%d%H') - INTERVAL 1 DAY, '%Y%m%d%H') AS shifted
+FROM (SELECT DISTINCT batch AS key FROM vector_lines)
+"""
+
+HOUR_KEY_HOURS_AGO_SQL = r"""
+SELECT key, strftime(try_strptime(key, '%Y%m%d%H') - INTERVAL 120 HOUR, '%Y%m%d%H') AS shifted
+FROM (SELECT DISTINCT batch AS key FROM vector_lines)
+"""
+
+MINUTE_KEY_DAYS_AGO_SQL = r"""
+SELECT key, strftime(try_strptime(key, '%Y%m%d%H%M') - INTERVAL 1 DAY, '%Y%m%d%H%M') AS shifted
+FROM (SELECT DISTINCT replace(path_key, '/', '') AS key FROM vector_lines)
+"""
+
+MINUTE_PATH_SHIFT_SQL = r"""
+SELECT key, strftime(try_strptime(key, '%Y/%m/%d/%H/%M') + INTERVAL 15 MINUTE, '%Y/%m/%d/%H/%M') AS shifted
+FROM (SELECT DISTINCT path_key AS key FROM vector_lines)
+"""
+
+SPLIT_DAY_KEY_SQL = r"""
+SELECT key, substr(key, 1, 4) AS year, substr(key, 5, 2) AS month, substr(key, 7, 2) AS day_of_month
+FROM (SELECT DISTINCT day AS key FROM vector_lines)
+"""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Center line: 1-based number, then the comma-separated numbers.
-CENTER_LINE = r"^\((-?[0-9]+),List\((.*)\)\)$"
+CENTER_LINE = r"^\((-?[0-9]+),List\((.*)\)\)\z"
 
 
 def parse_center_lines(center_lines: DataFrame, line_col: str = "line", run_col: str = "run_day") -> DataFrame:

@@ -1,4 +1,4 @@
-"""Exported vector text lines: splitting, validation and record extraction.
+r"""Exported vector text lines: splitting, validation and record extraction.
 
 A line reads ``id TAB v1,v2,... TAB tag [TAB more fields]``. The rules are:
 
@@ -11,6 +11,9 @@ A line reads ``id TAB v1,v2,... TAB tag [TAB more fields]``. The rules are:
   of white space, must each read as a decimal or exponent number, ``NaN`` or
   ``Infinity`` with an optional sign; otherwise the line is *bad_vector*.
 
+Patterns end in ``\z`` (not ``$``), because Java's ``$`` also matches before
+a final line terminator and would accept a tag such as ``"3\r"``.
+
 Everything here is a native column expression, so validation runs in
 whole-stage code generation next to the scan and is never pruned away.
 """
@@ -27,9 +30,9 @@ from pyspark.sql import functions as F
 # One vector token: signed decimal or exponent number, NaN or Infinity.
 NUMBER_TOKEN = r"[+-]?(?:NaN|Infinity|(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)"
 # A whole vector text after trailing commas are removed.
-VECTOR_TEXT = rf"^\s*{NUMBER_TOKEN}\s*(?:,\s*{NUMBER_TOKEN}\s*)*$"
+VECTOR_TEXT = rf"^\s*{NUMBER_TOKEN}\s*(?:,\s*{NUMBER_TOKEN}\s*)*\z"
 # An integer tag once its digits are mapped to ASCII.
-ASCII_INTEGER = r"^[+-]?[0-9]+$"
+ASCII_INTEGER = r"^[+-]?[0-9]+\z"
 
 SHORT = "short"
 BAD_TAG = "bad_tag"
@@ -51,7 +54,7 @@ def _unicode_digit_table() -> tuple[str, str]:
 
 def fields_of(line: Column) -> Column:
     """Splits a line on TAB after removing trailing TABs."""
-    return F.split(F.regexp_replace(line, "\t+$", ""), "\t", -1)
+    return F.split(F.regexp_replace(line, "\t+\\z", ""), "\t", -1)
 
 
 def field_count(fields: Column) -> Column:
@@ -66,7 +69,7 @@ def parse_tag(tag_text: Column) -> Column:
 
 
 def strip_trailing_commas(vector_text: Column) -> Column:
-    return F.regexp_replace(vector_text, ",+$", "")
+    return F.regexp_replace(vector_text, r",+\z", "")
 
 
 def vector_text_ok(vector_text: Column) -> Column:
