@@ -231,7 +231,7 @@ WITH {VECTOR_LINE_FIELDS_SQL},
 vectors AS (
     SELECT batch, reason,
            list_transform(string_split(regexp_replace(vector_text, ',+$', ''), ','),
-                          lambda x: CAST(x AS DOUBLE)) AS v
+                          lambda x: TRY_CAST(x AS DOUBLE)) AS v
     FROM classified
 ),
 q AS (

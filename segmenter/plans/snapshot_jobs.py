@@ -126,7 +126,9 @@ p AS (SELECT * FROM pairs WHERE next_day IS NOT NULL)"""
 VECTOR_NORMS_SQL = r"""
 WITH snaps AS (SELECT device_id, day, any_value(vector) AS vector FROM user_vectors GROUP BY device_id, day)
 SELECT device_id, day,
-       sqrt(list_reduce(list_prepend(0.0::DOUBLE, list_transform(vector, lambda x: x * x)), lambda s, x: s + x)) AS norm
+       CASE WHEN vector IS NOT NULL THEN
+            sqrt(list_reduce(list_prepend(0.0::DOUBLE, list_transform(vector, lambda x: x * x)), lambda s, x: s + x))
+       END AS norm
 FROM snaps
 """
 
