@@ -17,6 +17,7 @@ Points are cached once; the plan does not grow between passes.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -131,9 +132,19 @@ class PassStats:
         return float(self.costs.sum())
 
 
+# Largest number of per-task partial rows (partitions x k) merged on the
+# driver; above it the partials are merged by a hash aggregate in the cluster.
+MAX_DRIVER_PARTIALS = 250_000
+
+
 def assign_pass(points: DataFrame, model: CenterModel, vector_col: str = "vector") -> PassStats:
     """Runs one distributed assignment and returns per-cluster counts, costs
-    and vector sums (collected: at most k rows)."""
+    and vector sums.
+
+    Each task emits at most k partial rows. When partitions x k is below
+    :data:`MAX_DRIVER_PARTIALS` they are fetched as Arrow and merged with
+    NumPy, as ``RDD.aggregate`` would; otherwise a native hash aggregate
+    merges them in the cluster first and only k rows are fetched."""
     spark = points.sparkSession
     ship_package(spark)
     dim = model.dim
@@ -149,13 +160,18 @@ def assign_pass(points: DataFrame, model: CenterModel, vector_col: str = "vector
     counts = np.zeros(k_max, dtype=np.int64)
     costs = np.zeros(k_max)
     sums = np.zeros((k_max, dim))
+    sum_cols = [f"s{j}" for j in range(dim)]
     if len(model.blocks) == 1:
         bc = spark.sparkContext.broadcast(model.blocks)
         partials = points.select(vector_col).mapInArrow(_partial_sums(bc, dim, k_max), schema)
-        aggs = [F.sum("n").alias("n"), F.sum("cost").alias("cost")] + [
-            F.sum(f"s{j}").alias(f"s{j}") for j in range(dim)
-        ]
-        merged = partials.groupBy("cluster_id").agg(*aggs).collect()
+        if points.rdd.getNumPartitions() * max(model.k, 1) <= MAX_DRIVER_PARTIALS:
+            table = partials.toArrow()
+        else:
+            view = f"partials_{uuid.uuid4().hex}"
+            partials.createOrReplaceTempView(view)
+            merged = ", ".join(["sum(n) AS n", "sum(cost) AS cost"] + [f"sum({c}) AS {c}" for c in sum_cols])
+            table = spark.sql(f"SELECT cluster_id, {merged} FROM {view} GROUP BY cluster_id").toArrow()
+            spark.catalog.dropTempView(view)
         bc.unpersist()
     else:
         # Centers too large for one broadcast: label block by block, then
@@ -164,12 +180,13 @@ def assign_pass(points: DataFrame, model: CenterModel, vector_col: str = "vector
         aggs = [F.count(F.lit(1)).alias("n"), F.sum("distance").alias("cost")] + [
             F.sum(F.col(vector_col)[j]).alias(f"s{j}") for j in range(dim)
         ]
-        merged = labelled.groupBy("cluster_id").agg(*aggs).collect()
-    for r in merged:
-        c = r["cluster_id"]
-        counts[c] = r["n"]
-        costs[c] = r["cost"]
-        sums[c] = [r[f"s{j}"] for j in range(dim)]
+        table = labelled.groupBy("cluster_id").agg(*aggs).toArrow()
+    if table.num_rows:
+        ids = table.column("cluster_id").to_numpy()
+        np.add.at(counts, ids, table.column("n").to_numpy())
+        np.add.at(costs, ids, table.column("cost").to_numpy())
+        block = np.column_stack([table.column(c).to_numpy() for c in sum_cols]) if dim else np.zeros((len(ids), 0))
+        np.add.at(sums, ids, block)
     return PassStats(counts, costs, sums)
 
 

@@ -114,3 +114,26 @@ def test_resume_matches_uninterrupted(spark, scratch):
     resumed = kmeans.fit(pts, 6, max_iter=8, state_dir=state)
     assert np.array_equal(whole.model.matrix, resumed.model.matrix)
     assert whole.history == resumed.history
+
+
+def test_cluster_side_merge_matches_driver_merge(spark, sf001, monkeypatch):
+    pts = embedding_points(spark, sf001)
+    local = kmeans.fit(pts, 8, max_iter=3, tie_cols=("id",))
+    monkeypatch.setattr(kmeans, "MAX_DRIVER_PARTIALS", 0)
+    merged = kmeans.fit(pts, 8, max_iter=3, tie_cols=("id",))
+    assert np.allclose(local.model.matrix, merged.model.matrix, atol=1e-12)
+    assert [round(h[1], 9) for h in local.history] == [round(h[1], 9) for h in merged.history]
+
+
+def test_blocked_centers_train_alike(spark, sf001):
+    from segmenter.operators.nearest import CenterModel
+
+    pts = embedding_points(spark, sf001)
+    seeds = kmeans.sample_centers(pts, 8, tie_cols=("id",)).select("cluster_id", F.col("vector").alias("center"))
+    model = CenterModel.from_dataframe(seeds)
+    small = CenterModel(model.ids, model.matrix, max_block_bytes=8 * 64 * 3)
+    assert len(small.blocks) == 3
+    a = kmeans.assign_pass(pts.select("vector"), model)
+    b = kmeans.assign_pass(pts.select("vector"), small)
+    assert np.array_equal(a.counts, b.counts)
+    assert np.allclose(a.sums, b.sums, atol=1e-9) and a.cost == pytest.approx(b.cost, abs=1e-9)
