@@ -115,3 +115,21 @@ SELECT o.cluster_id,
        shift < 1e-4 AS settled
 FROM c o JOIN c n ON o.cluster_id = n.cluster_id AND o.run_day = '20240310' AND n.run_day = '20240317'
 """
+
+CENTER_HEALTH_REPORT_SQL = f"""
+WITH raw AS (SELECT run_day, count(*) AS lines, count(DISTINCT line) AS distinct_lines FROM center_lines GROUP BY run_day),
+c AS ({READ_CENTER_TEXT_SQL}),
+per AS (
+    SELECT run_day, count(*) AS centers, list_sort(list(DISTINCT dim)) AS dims,
+           count(*) FILTER (WHERE len(center) > 0 AND list_aggregate(list_transform(center, lambda x: x = 0), 'bool_and'))
+               AS zero_centers,
+           min(sqrt(list_reduce(list_prepend(0.0::DOUBLE, list_transform(center, lambda x: x * x)), lambda s, x: s + x)))
+               AS min_norm,
+           max(sqrt(list_reduce(list_prepend(0.0::DOUBLE, list_transform(center, lambda x: x * x)), lambda s, x: s + x)))
+               AS max_norm
+    FROM c GROUP BY run_day
+)
+SELECT raw.run_day, raw.lines, coalesce(per.centers, 0) AS centers, raw.lines - raw.distinct_lines AS repeated_lines,
+       per.dims, coalesce(per.zero_centers, 0) AS zero_centers, per.min_norm, per.max_norm
+FROM raw LEFT JOIN per USING (run_day)
+"""

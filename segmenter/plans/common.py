@@ -40,9 +40,11 @@ def usable_labelled(spark: SparkSession, data_dir: str, run_day: str = NEW_RUN)
 
 def snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """User vector snapshots with repeated rows counted once: one row per
-    ``(device_id, day)`` (rows equal in those two columns are copies)."""
+    ``(device_id, day)``. Rows equal in those two columns are whole copies,
+    so a hash ``distinct`` on the three columns suffices (no sort-based
+    aggregate over the array column)."""
     uv = read_table(spark, data_dir, "user_vectors")
-    return uv.groupBy("device_id", "day").agg(F.first("vector", ignorenulls=False).alias("vector"))
+    return uv.select("device_id", "day", "vector").distinct()
 
 
 def usable(col) -> F.Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -121,13 +123,15 @@ def late_lines_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def window_points_last_day(spark: SparkSession, data_dir: str, end_batch: str = "2024031023") -> DataFrame:
     """Distinct records of the 24 batches ending at ``end_batch``.
 
-    The window is a range on the hour key, so it prunes row groups (and
-    partitions, on a table partitioned by batch) before any parsing."""
-    end_s = key_epoch_seconds(F.lit(end_batch))
-    start_s = end_s - 23 * 3600
+    Hour keys are fixed-width ``yyyyMMddHH`` strings, so the window is a
+    plain string range: it reaches the Parquet scan as pushed filters (and
+    prunes partitions on a table partitioned by batch) before any parsing.
+    """
+    end = datetime.strptime(end_batch, "%Y%m%d%H")
+    start_batch = (end - timedelta(hours=23)).strftime("%Y%m%d%H")
     vl = vector_lines(spark, data_dir)
-    b = key_epoch_seconds(F.col("batch"))
-    lines = vl.where((b >= start_s) & (b <= end_s)).select("line")
+    in_window = (F.col("batch") >= start_batch) & (F.col("batch") <= end_batch)
+    lines = vl.where(in_window & F.col("batch").rlike(r"^[0-9]{10}\z")).select("line")
     return L.ingest_records(lines)
 
 
@@ -267,3 +271,64 @@ SELECT batch, count(*) AS lines, count(*) FILTER (WHERE delay >= 3600) AS late_l
        max(delay) / 60.0 AS max_delay_minutes
 FROM d GROUP BY batch
 """
+
+_PARSED_RECORDS_SQL = f"""(
+    WITH {VECTOR_LINE_FIELDS_SQL},
+    records AS (SELECT DISTINCT id, vector_text FROM classified WHERE reason IS NULL)
+    SELECT id, vector_text,
+           list_transform(string_split(regexp_replace(vector_text, ',+$', ''), ','), lambda x: CAST(x AS DOUBLE)) AS v
+    FROM records
+)"""
+
+WINDOW_POINTS_LAST_DAY_SQL = f"""
+WITH {VECTOR_LINE_FIELDS_SQL},
+records AS (
+    SELECT DISTINCT id, vector_text FROM classified
+    WHERE reason IS NULL AND batch BETWEEN '2024031000' AND '2024031023'
+)
+SELECT id, vector_text,
+       list_transform(string_split(regexp_replace(vector_text, ',+$', ''), ','), lambda x: CAST(x AS DOUBLE)) AS vector
+FROM records
+"""
+
+SUSPICIOUS_ID_VARIANTS_SQL = f"""
+WITH {VECTOR_LINE_FIELDS_SQL},
+kept AS (SELECT id FROM classified WHERE reason IS NULL),
+per_raw AS (SELECT id, count(*) AS lines FROM kept GROUP BY id),
+normal AS (
+    SELECT lower(regexp_replace(regexp_replace(id, '^\\x{{FEFF}}', ''), '^\\s+|\\s+$', '', 'g')) AS normal_id, id, lines
+    FROM per_raw
+)
+SELECT normal_id, list(id ORDER BY id) AS variants, sum(lines) AS lines
+FROM normal GROUP BY normal_id HAVING count(*) >= 2
+"""
+
+VECTOR_NORM_HISTOGRAM_SQL = f"""
+WITH n AS (
+    SELECT sqrt(list_reduce(list_prepend(0.0::DOUBLE, list_transform(v, lambda x: x * x)), lambda s, x: s + x)) AS norm
+    FROM {_PARSED_RECORDS_SQL}
+)
+SELECT CAST(floor(norm / 0.1) AS INTEGER) AS bucket, count(*) AS records
+FROM n WHERE isfinite(norm) GROUP BY 1
+"""
+
+DIMENSION_STATS_SQL = f"""
+WITH u AS (
+    SELECT v FROM {_PARSED_RECORDS_SQL}
+    WHERE len(v) > 0 AND list_aggregate(list_transform(v, lambda x: isfinite(x)), 'bool_and')
+      AND list_aggregate(list_transform(v, lambda x: x <> 0), 'bool_or')
+),
+e AS (SELECT generate_subscripts(v, 1) - 1 AS pos, unnest(v) AS x FROM u)
+SELECT CAST(pos AS INTEGER) AS pos, count(*) AS records, avg(x) AS mean, stddev_pop(x) AS stddev,
+       min(x) AS min, max(x) AS max
+FROM e GROUP BY pos
+"""
+
+SHARED_VECTOR_GROUPS_SQL = f"""
+WITH r AS (
+    SELECT id, list_transform(v, lambda x: x + 0.0) AS vector FROM {_PARSED_RECORDS_SQL}
+    WHERE NOT list_aggregate(list_transform(v, lambda x: isnan(x)), 'bool_or')
+)
+SELECT vector, count(DISTINCT id) AS ids, count(*) AS records
+FROM r GROUP BY vector HAVING count(DISTINCT id) >= 2
+"""

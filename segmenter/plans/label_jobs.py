@@ -160,56 +160,142 @@ def approx_top_devices(spark: SparkSession, data_dir: str, share: float = 0.01)
     return per_id.where(F.col("lines") >= F.lit(share * total))
 
 
-# DuckDB statements over views ``vector_lines`` and ``center_lines``: every
-# usable record against every usable center, keeping the smallest distance
-# (lowest cluster_id on ties).
-LABEL_WITH_SAVED_CENTERS_SQL = f"""
-WITH {ingest_jobs.VECTOR_LINE_FIELDS_SQL},
-records AS (
-    SELECT DISTINCT id, vector_text FROM classified WHERE reason IS NULL
-),
-points AS (
-    SELECT id, vector_text,
+# DuckDB statements over views ``vector_lines`` and ``center_lines`` (and
+# ``user_vectors``): every usable record against every usable center of a
+# run, keeping the smallest distance (lowest cluster_id on ties).
+
+
+def usable_sql(v: str) -> str:
+    """DuckDB predicate: non-empty, all elements non-NULL and finite, not all zero."""
+    return (
+        f"({v} IS NOT NULL AND len({v}) > 0"
+        f" AND list_aggregate(list_transform({v}, lambda x: x IS NOT NULL AND isfinite(x)), 'bool_and')"
+        f" AND list_aggregate(list_transform({v}, lambda x: x <> 0), 'bool_or'))"
+    )
+
+
+def centers_sql(run_day: str) -> str:
+    return f"(SELECT cluster_id, center AS c FROM ({center_jobs.READ_CENTER_TEXT_SQL}) WHERE run_day = '{run_day}')"
+
+
+def nearest_sql(points: str, keys: str, run_day: str) -> str:
+    """``keys, cluster_id, distance`` for every row of ``points`` (columns
+    ``keys`` and ``v``); -1 and NULL for unusable vectors."""
+    cols = [k.strip() for k in keys.split(",")]
+    on = " AND ".join(f"p.{k} IS NOT DISTINCT FROM b.{k}" for k in cols)
+    pcols = ", ".join("p." + k for k in cols)
+    return f"""(
+    WITH pts AS (SELECT * FROM {points}),
+    up AS MATERIALIZED (SELECT * FROM pts WHERE {usable_sql('v')}),
+    cu AS MATERIALIZED (SELECT * FROM {centers_sql(run_day)} WHERE {usable_sql('c')}),
+    scored AS (
+        SELECT {pcols}, u.cluster_id,
+               1 - list_dot_product(p.v, u.c) / (sqrt(list_dot_product(p.v, p.v)) * sqrt(list_dot_product(u.c, u.c))) AS distance
+        FROM up p JOIN cu u ON len(p.v) = len(u.c)
+    ),
+    best AS (
+        SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY distance, cluster_id) AS rn FROM scored
+    )
+    SELECT {pcols}, coalesce(b.cluster_id, -1) AS cluster_id, b.distance
+    FROM pts p LEFT JOIN best b ON b.rn = 1 AND {on}
+)"""
+
+
+def records_sql(keys: str = "id, vector_text") -> str:
+    """Distinct records of the lines the ingest keeps, with parsed ``v``."""
+    return f"""(
+    WITH {ingest_jobs.VECTOR_LINE_FIELDS_SQL},
+    records AS (SELECT DISTINCT {keys} FROM classified WHERE reason IS NULL)
+    SELECT {keys},
            list_transform(string_split(regexp_replace(vector_text, ',+$', ''), ','), lambda x: CAST(x AS DOUBLE)) AS v
     FROM records
-),
-centers AS (
-    SELECT cluster_id, center AS c FROM ({center_jobs.READ_CENTER_TEXT_SQL}) WHERE run_day = '20240317'
-),
-usable_points AS (
-    SELECT * FROM points WHERE len(v) > 0
-      AND list_aggregate(list_transform(v, lambda x: isfinite(x)), 'bool_and')
-      AND list_aggregate(list_transform(v, lambda x: x <> 0), 'bool_or')
-),
-usable_centers AS (
-    SELECT * FROM centers WHERE len(c) > 0
-      AND list_aggregate(list_transform(c, lambda x: isfinite(x)), 'bool_and')
-      AND list_aggregate(list_transform(c, lambda x: x <> 0), 'bool_or')
-),
-scored AS (
-    SELECT p.id, p.vector_text, u.cluster_id,
-           1 - list_dot_product(p.v, u.c) / (sqrt(list_dot_product(p.v, p.v)) * sqrt(list_dot_product(u.c, u.c))) AS distance
-    FROM usable_points p JOIN usable_centers u ON len(p.v) = len(u.c)
-),
-best AS (
-    SELECT id, vector_text, cluster_id, distance,
-           row_number() OVER (PARTITION BY id, vector_text ORDER BY distance, cluster_id) AS rn
-    FROM scored
-)
-SELECT p.id, p.vector_text, coalesce(b.cluster_id, -1) AS cluster_id, b.distance
-FROM points p LEFT JOIN best b ON b.rn = 1 AND p.id = b.id AND p.vector_text = b.vector_text
-"""
+)"""
 
-CLUSTER_SIZES_SQL = f"""
-WITH labelled AS ({LABEL_WITH_SAVED_CENTERS_SQL})
-SELECT cluster_id, count(*) AS n FROM labelled GROUP BY cluster_id
-"""
+
+RECORDS_SQL = records_sql()
+LABELS_NEW_SQL = nearest_sql(RECORDS_SQL, "id, vector_text", "20240317")
+LABELS_OLD_SQL = nearest_sql(RECORDS_SQL, "id, vector_text", "20240310")
+
+LABEL_WITH_SAVED_CENTERS_SQL = f"SELECT id, vector_text, cluster_id, distance FROM {LABELS_NEW_SQL}"
+
+EXPORT_ASSIGNMENT_TEXT_SQL = f"SELECT '(' || cluster_id || ',' || id || ')' AS line FROM {LABELS_NEW_SQL}"
+
+CLUSTER_SIZES_SQL = f"SELECT cluster_id, count(*) AS n FROM {LABELS_NEW_SQL} GROUP BY cluster_id"
 
 CLUSTERING_COST_SQL = f"""
-WITH labelled AS ({LABEL_WITH_SAVED_CENTERS_SQL})
 SELECT coalesce(sum(distance) FILTER (WHERE cluster_id >= 0), 0.0) AS cost,
        count(*) FILTER (WHERE cluster_id >= 0) AS usable,
        count(*) FILTER (WHERE cluster_id < 0) AS unusable,
        sum(distance) FILTER (WHERE cluster_id >= 0) / count(*) FILTER (WHERE cluster_id >= 0) AS mean_distance
-FROM labelled
+FROM {LABELS_NEW_SQL}
+"""
+
+CLUSTER_PROFILE_SQL = f"""
+SELECT cluster_id, count(*) AS records, count(DISTINCT id) AS devices,
+       avg(distance) AS mean_distance, max(distance) AS max_distance
+FROM {LABELS_NEW_SQL} WHERE cluster_id >= 0 GROUP BY cluster_id
+"""
+
+CLUSTER_VECTOR_SUMS_SQL = f"""
+WITH l AS (SELECT l.cluster_id, r.v FROM {LABELS_NEW_SQL} l JOIN {RECORDS_SQL} r USING (id, vector_text)
+           WHERE l.cluster_id >= 0),
+e AS (SELECT cluster_id, generate_subscripts(v, 1) AS pos, unnest(v) AS x FROM l),
+s AS (SELECT cluster_id, pos, sum(x) AS total FROM e GROUP BY cluster_id, pos),
+n AS (SELECT cluster_id, count(*) AS n FROM l GROUP BY cluster_id)
+SELECT s.cluster_id, list(total ORDER BY pos) AS vector_sum, any_value(n.n) AS n
+FROM s JOIN n USING (cluster_id) GROUP BY s.cluster_id
+"""
+
+UPDATE_CENTERS_SQL = f"""
+WITH l AS (SELECT l.cluster_id, r.v FROM {LABELS_OLD_SQL} l JOIN {RECORDS_SQL} r USING (id, vector_text)
+           WHERE l.cluster_id >= 0),
+e AS (SELECT cluster_id, generate_subscripts(v, 1) AS pos, unnest(v) AS x FROM l),
+m AS (SELECT cluster_id, pos, sum(x) AS total FROM e GROUP BY cluster_id, pos),
+n AS (SELECT cluster_id, count(*) AS n FROM l GROUP BY cluster_id),
+means AS (SELECT m.cluster_id, list(m.total / n.n ORDER BY m.pos) AS mean FROM m JOIN n USING (cluster_id)
+          GROUP BY m.cluster_id)
+SELECT c.cluster_id,
+       CASE WHEN means.mean IS NOT NULL AND list_aggregate(list_transform(means.mean, lambda x: x <> 0), 'bool_or')
+            THEN means.mean ELSE c.c END AS center,
+       coalesce(n.n, 0) AS n
+FROM {centers_sql('20240310')} c LEFT JOIN means USING (cluster_id) LEFT JOIN n USING (cluster_id)
+"""
+
+MEMBERS_RANKED_SQL = f"""(
+    SELECT cluster_id, id, vector_text, distance,
+           CAST(row_number() OVER (PARTITION BY cluster_id ORDER BY distance, id, vector_text) AS INTEGER) AS near_rank,
+           CAST(row_number() OVER (PARTITION BY cluster_id ORDER BY distance DESC, id, vector_text) AS INTEGER) AS far_rank
+    FROM {LABELS_NEW_SQL} WHERE cluster_id >= 0
+)"""
+
+CLOSEST_MEMBERS_PER_CLUSTER_SQL = f"""
+SELECT cluster_id, near_rank AS rank, id, vector_text, distance FROM {MEMBERS_RANKED_SQL} WHERE near_rank <= 5
+"""
+
+OUTLIER_MEMBERS_PER_CLUSTER_SQL = f"""
+SELECT cluster_id, far_rank AS rank, id, vector_text, distance FROM {MEMBERS_RANKED_SQL} WHERE far_rank <= 5
+"""
+
+LABEL_CHANGES_BETWEEN_RUNS_SQL = f"""
+SELECT o.id, o.vector_text, o.cluster_id AS old_cluster_id, n.cluster_id AS new_cluster_id
+FROM {LABELS_OLD_SQL} o JOIN {LABELS_NEW_SQL} n USING (id, vector_text)
+WHERE o.cluster_id >= 0 AND n.cluster_id >= 0 AND o.cluster_id <> n.cluster_id
+"""
+
+CLUSTER_MIGRATION_MATRIX_SQL = f"""
+SELECT o.cluster_id AS old_cluster_id, n.cluster_id AS new_cluster_id, count(*) AS records
+FROM {LABELS_OLD_SQL} o JOIN {LABELS_NEW_SQL} n USING (id, vector_text)
+GROUP BY 1, 2
+"""
+
+SNAPSHOTS_SQL = "(SELECT DISTINCT device_id, day, vector AS v FROM user_vectors)"
+
+NEAREST_CENTER_SQL = (
+    f"SELECT device_id, day, cluster_id, distance FROM {nearest_sql(SNAPSHOTS_SQL, 'device_id, day', '20240317')}"
+)
+
+CLUSTER_SIZES_BY_DAY_SQL = f"""
+SELECT day, cluster_id, count(*) AS records
+FROM {nearest_sql(records_sql('day, id, vector_text'), 'day, id, vector_text', '20240317')}
+GROUP BY day, cluster_id
 """

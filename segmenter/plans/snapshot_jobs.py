@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from segmenter.functions.vectors import cosine_distance, is_usable, vec_add, vec_divide, vec_dot, vec_norm
 from segmenter.operators.nearest import label_points
+from segmenter.plans import label_jobs
 from segmenter.plans.common import NEW_RUN, saved_model, snapshots
 from segmenter.sources.tables import read_table
 
@@ -152,3 +153,54 @@ WITH usable AS (
 SELECT DISTINCT i.day, i.device_id FROM inactive_users i LEFT JOIN usable u USING (device_id)
 WHERE u.first_day IS NULL OR u.first_day > i.day
 """
+
+_USABLE_A = label_jobs.usable_sql("a")
+_USABLE_B = label_jobs.usable_sql("b")
+
+ADD_VECTORS_SQL = f"""
+WITH {SNAPSHOT_PAIRS_SQL}
+SELECT device_id, day, next_day,
+       CASE WHEN a IS NOT NULL AND b IS NOT NULL THEN
+            list_transform(list_zip(a[1:least(len(a), len(b))], b[1:least(len(a), len(b))]), lambda z: z[1] + z[2])
+       END AS total
+FROM p
+"""
+
+DIVIDE_VECTORS_SQL = """
+WITH snaps AS (SELECT DISTINCT device_id, day, vector FROM user_vectors)
+SELECT device_id, day, list_transform(vector, lambda x: x / 2) AS scaled FROM snaps
+"""
+
+COSINE_DISTANCES_SQL = f"""
+WITH {SNAPSHOT_PAIRS_SQL}
+SELECT device_id, day, next_day,
+       CASE WHEN {_USABLE_A} AND {_USABLE_B} AND len(a) = len(b) THEN
+            1 - list_reduce(list_transform(list_zip(a, b), lambda z: z[1] * z[2]), lambda s, x: s + x)
+              / (sqrt(list_reduce(list_transform(a, lambda x: x * x), lambda s, x: s + x))
+                 * sqrt(list_reduce(list_transform(b, lambda x: x * x), lambda s, x: s + x)))
+       END AS distance
+FROM p
+"""
+
+DEVICE_VECTOR_DRIFT_SQL = f"""
+WITH d AS ({COSINE_DISTANCES_SQL})
+SELECT device_id, count(*) AS pairs, avg(distance) AS mean_drift, max(distance) AS max_drift
+FROM d WHERE distance IS NOT NULL GROUP BY device_id
+"""
+
+_SNAPSHOT_LABELS_SQL = label_jobs.nearest_sql(label_jobs.SNAPSHOTS_SQL, "device_id, day", "20240317")
+
+INACTIVE_USER_SEGMENTS_SQL = f"""
+WITH cand AS (
+    SELECT DISTINCT day, coalesce(lower(trim(platform)), 'unknown') AS platform, device_id FROM inactive_users
+)
+SELECT c.day, c.platform, coalesce(l.cluster_id, -1) AS cluster_id, count(*) AS devices
+FROM cand c LEFT JOIN {_SNAPSHOT_LABELS_SQL} l ON c.device_id = l.device_id AND c.day = l.day
+GROUP BY 1, 2, 3
+"""
+
+PUSH_AUDIENCE_LIST_SQL = f"""
+WITH listed AS (SELECT DISTINCT device_id FROM inactive_users WHERE day = '20240317' AND push_enabled)
+SELECT s.device_id, CAST(coalesce(l.cluster_id, -1) AS INTEGER) AS cluster_id
+FROM listed s LEFT JOIN (SELECT * FROM {_SNAPSHOT_LABELS_SQL} WHERE day = '20240317') l USING (device_id)
+"""

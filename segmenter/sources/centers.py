@@ -16,7 +16,7 @@ CENTER_LINE = r"^\((-?[0-9]+),List\((.*)\)\)\z"
 def parse_center_lines(center_lines: DataFrame, line_col: str = "line", run_col: str = "run_day") -> DataFrame:
     """One row per distinct ``(run_day, center_no)``: ``run_day``,
     ``cluster_id``, ``center_no``, ``center`` (ARRAY<DOUBLE>) and ``dim``."""
-    lines = center_lines.select(F.col(run_col).alias("run_day"), F.col(line_col).alias("line")).distinct()
+    lines = center_lines.select(F.col(run_col).alias("run_day"), F.col(line_col).alias("line"))
     body = F.regexp_extract("line", CENTER_LINE, 2)
     numbers = F.when(F.trim(body) == "", F.array().cast("array<double>")).otherwise(
         F.split(F.trim(body), r"\s*,\s*", -1).try_cast("array<double>")
@@ -27,7 +27,8 @@ def parse_center_lines(center_lines: DataFrame, line_col: str = "line", run_col:
         F.regexp_extract("line", CENTER_LINE, 1).cast("int").alias("center_no"),
         numbers.alias("center"),
     )
-    # Distinct lines sharing a number: keep the smallest line text.
+    # Repeated lines collapse here; distinct lines sharing a number keep the
+    # smallest line text. One aggregation, one shuffle.
     one = parsed.groupBy("run_day", "center_no").agg(F.min_by("center", "line").alias("center"))
     return one.select(
         "run_day",
