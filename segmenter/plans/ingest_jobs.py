@@ -45,7 +45,7 @@ def parse_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed vectors of every row with an integer tag and numeric tokens."""
     rows = L.parse_records(vector_lines(spark, data_dir).select("line"))
     rows = rows.where(L.vector_text_ok(F.col("vector_text")))
-    vec = L.parse_vector_text(F.col("vector_text"))
+    vec = L.split_vector_text(F.col("vector_text"))
     return rows.select("id", vec.alias("vector")).withColumn("dim", F.size("vector"))
 
 
@@ -55,7 +55,8 @@ def line_classes(lines: DataFrame) -> DataFrame:
     The vector is parsed in its own projection and tested in the next one;
     Catalyst keeps the two apart rather than copy the parse into every test.
     """
-    df = L.classify(lines).withColumn("_vector", L.parse_vector_text(F.col("vector_text")))
+    df = L.classify(lines)
+    df = df.withColumn("_vector", F.when(F.col("reason").isNull(), L.split_vector_text(F.col("vector_text"))))
     usable = is_usable(F.col("_vector"), null_elements=False)
     quality = F.coalesce(F.col("reason"), F.when(usable, F.lit("usable")).otherwise(F.lit("unusable")))
     return df.withColumn("quality", quality).drop("_vector")
@@ -192,7 +193,7 @@ parsed AS (
 ),
 tagged AS (
     SELECT *, CASE WHEN regexp_matches(ascii_tag, '^[+-]?[0-9]+$') THEN try_cast(ascii_tag AS INTEGER) END AS tag,
-           regexp_matches(regexp_replace(vector_text, ',+$', ''), '{L.VECTOR_TEXT}') AS vector_ok
+           regexp_matches(regexp_replace(vector_text, ',+$', ''), '{L.VECTOR_TEXT_RE2}') AS vector_ok
     FROM parsed
 ),
 classified AS (

@@ -28,9 +28,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # One vector token: signed decimal or exponent number, NaN or Infinity.
-NUMBER_TOKEN = r"[+-]?(?:NaN|Infinity|(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)"
+# Quantifiers are possessive: the grammar has no ambiguity to backtrack over,
+# and Java's regex engine then keeps no state per repeated token.
+NUMBER_TOKEN = r"[+-]?+(?:NaN|Infinity|(?:[0-9]++(?:\.[0-9]*+)?+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+)"
 # A whole vector text after trailing commas are removed.
-VECTOR_TEXT = rf"^\s*{NUMBER_TOKEN}\s*(?:,\s*{NUMBER_TOKEN}\s*)*\z"
+VECTOR_TEXT = rf"^\s*+{NUMBER_TOKEN}\s*+(?:,\s*+{NUMBER_TOKEN}\s*+)*+\z"
+# The same grammar for engines without possessive quantifiers (RE2).
+NUMBER_TOKEN_RE2 = r"[+-]?(?:NaN|Infinity|(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)"
+VECTOR_TEXT_RE2 = rf"^\s*{NUMBER_TOKEN_RE2}\s*(?:,\s*{NUMBER_TOKEN_RE2}\s*)*$"
 # An integer tag once its digits are mapped to ASCII.
 ASCII_INTEGER = r"^[+-]?[0-9]+\z"
 
@@ -54,7 +59,7 @@ def _unicode_digit_table() -> tuple[str, str]:
 
 def fields_of(line: Column) -> Column:
     """Splits a line on TAB after removing trailing TABs."""
-    return F.split(F.regexp_replace(line, "\t+\\z", ""), "\t", -1)
+    return F.split(F.rtrim(line, F.lit("\t")), "\t", -1)
 
 
 def field_count(fields: Column) -> Column:
@@ -69,7 +74,7 @@ def parse_tag(tag_text: Column) -> Column:
 
 
 def strip_trailing_commas(vector_text: Column) -> Column:
-    return F.regexp_replace(vector_text, r",+\z", "")
+    return F.rtrim(vector_text, F.lit(","))
 
 
 def vector_text_ok(vector_text: Column) -> Column:
@@ -84,8 +89,16 @@ def parse_vector_text(vector_text: Column) -> Column:
     plain comma split and the cast trims white space around each token.
     NaN and infinities are kept as such.
     """
-    tokens = F.split(strip_trailing_commas(vector_text), ",", -1)
-    return F.when(vector_text_ok(vector_text), tokens.cast("array<double>"))
+    return F.when(vector_text_ok(vector_text), split_vector_text(vector_text))
+
+
+def split_vector_text(vector_text: Column) -> Column:
+    """The parse of a vector text already known to be valid.
+
+    Uses ``try_cast``: Catalyst may evaluate a projection before a filter
+    placed under it, so an invalid text must yield NULLs, not an error.
+    """
+    return F.split(strip_trailing_commas(vector_text), ",", -1).try_cast("array<double>")
 
 
 def classify(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -175,7 +188,7 @@ def ingest_records(
         df = df.where(F.col("tag").isNotNull())
     records = df.select(*extra_keys, "id", "vector_text").distinct()
     records = records.where(vector_text_ok(F.col("vector_text")))
-    return records.withColumn("vector", parse_vector_text(F.col("vector_text")))
+    return records.withColumn("vector", split_vector_text(F.col("vector_text")))
 
 
 def kept_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:

@@ -52,7 +52,7 @@ def dedup_stream(lines: DataFrame) -> DataFrame:
 def labelled_stream(lines: DataFrame, model: CenterModel) -> DataFrame:
     """Distinct ingested records labelled with ``model``."""
     recs = dedup_stream(lines).where(L.vector_text_ok(F.col("vector_text")))
-    recs = recs.withColumn("vector", L.parse_vector_text(F.col("vector_text")))
+    recs = recs.withColumn("vector", L.split_vector_text(F.col("vector_text")))
     return label_points(recs, model).select("id", "vector_text", "cluster_id", "distance")
 
 
@@ -65,7 +65,7 @@ def counted_lines_stream(lines: DataFrame, model: CenterModel) -> DataFrame:
     on_time = kept.where(
         F.unix_micros("arrived_at") < (key_epoch_seconds(F.col("batch")) + 24 * 3600) * F.lit(1_000_000)
     )
-    vec = on_time.withColumn("vector", L.parse_vector_text(F.col("vector_text")))
+    vec = on_time.withColumn("vector", L.split_vector_text(F.col("vector_text")))
     labelled = label_points(vec.select("batch", "vector"), model)
     return labelled.groupBy("batch", "cluster_id").agg(F.count(F.lit(1)).alias("lines"))
 
