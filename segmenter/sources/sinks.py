@@ -55,3 +55,10 @@ def write_partition(df: DataFrame, path: str, partition_col: str) -> None:
         .partitionBy(partition_col)
         .parquet(path)
     )
+
+
+def read_partitioned(spark, path: str, schema: str):
+    """Reads a table written by :func:`write_partition` with its schema given,
+    so partition keys such as ``2024031012`` stay strings instead of being
+    inferred as numbers."""
+    return spark.read.schema(schema).parquet(path)
