@@ -201,11 +201,12 @@ def nearest_sql(points: str, keys: str, run_day: str) -> str:
 )"""
 
 
-def records_sql(keys: str = "id, vector_text") -> str:
-    """Distinct records of the lines the ingest keeps, with parsed ``v``."""
+def records_sql(keys: str = "id, vector_text", where: str = "true") -> str:
+    """Distinct records of the lines the ingest keeps (and ``where``
+    selects), with parsed ``v``."""
     return f"""(
     WITH {ingest_jobs.VECTOR_LINE_FIELDS_SQL},
-    records AS (SELECT DISTINCT {keys} FROM classified WHERE reason IS NULL)
+    records AS (SELECT DISTINCT {keys} FROM classified WHERE reason IS NULL AND {where})
     SELECT {keys},
            list_transform(string_split(regexp_replace(vector_text, ',+$', ''), ','), lambda x: CAST(x AS DOUBLE)) AS v
     FROM records
@@ -299,3 +300,27 @@ SELECT day, cluster_id, count(*) AS records
 FROM {nearest_sql(records_sql('day, id, vector_text'), 'day, id, vector_text', '20240317')}
 GROUP BY day, cluster_id
 """
+
+LABEL_BATCH_INCREMENT_SQL = f"""
+SELECT '2024031012' AS batch, id, vector_text, cluster_id, distance
+FROM {nearest_sql(records_sql('id, vector_text', "batch = '2024031012'"), 'id, vector_text', '20240317')}
+"""
+
+CENTER_MATCH_BETWEEN_RUNS_SQL = f"""
+SELECT cluster_id AS cluster_id, matched AS matched_cluster_id, distance FROM (
+    SELECT p.new_id AS cluster_id, p.cluster_id AS matched, p.distance
+    FROM {nearest_sql(f"(SELECT cluster_id AS new_id, c AS v FROM {centers_sql('20240317')})", 'new_id', '20240310')} p
+)
+"""
+
+REDUNDANT_CENTER_PAIRS_SQL = f"""
+WITH c AS (SELECT * FROM {centers_sql('20240317')} WHERE {usable_sql('c')}),
+scored AS (
+    SELECT a.cluster_id, b.cluster_id AS other,
+           1 - list_dot_product(a.c, b.c) / (sqrt(list_dot_product(a.c, a.c)) * sqrt(list_dot_product(b.c, b.c))) AS distance
+    FROM c a JOIN c b ON a.cluster_id <> b.cluster_id AND len(a.c) = len(b.c)
+)
+SELECT cluster_id, other AS nearest_cluster_id, distance FROM (
+    SELECT *, row_number() OVER (PARTITION BY cluster_id ORDER BY distance, other) AS rn FROM scored
+) WHERE rn = 1
+"""
