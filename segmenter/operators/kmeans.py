@@ -137,6 +137,25 @@ class PassStats:
 MAX_DRIVER_PARTIALS = 250_000
 
 
+def merge_partials(partials: DataFrame, value_cols: list[str], max_rows: int) -> pa.Table:
+    """Per-task partial rows keyed by ``cluster_id``, as an Arrow table.
+
+    When at most :data:`MAX_DRIVER_PARTIALS` rows can exist (``max_rows``,
+    partitions x keys) they are fetched as they are for the caller to add up;
+    otherwise one SQL hash aggregate sums them per key in the cluster first.
+    """
+    if max_rows <= MAX_DRIVER_PARTIALS:
+        return partials.toArrow()
+    spark = partials.sparkSession
+    view = f"partials_{uuid.uuid4().hex}"
+    partials.createOrReplaceTempView(view)
+    merged = ", ".join(f"sum({c}) AS {c}" for c in value_cols)
+    try:
+        return spark.sql(f"SELECT cluster_id, {merged} FROM {view} GROUP BY cluster_id").toArrow()
+    finally:
+        spark.catalog.dropTempView(view)
+
+
 def assign_pass(points: DataFrame, model: CenterModel, vector_col: str = "vector") -> PassStats:
     """Runs one distributed assignment and returns per-cluster counts, costs
     and vector sums.
@@ -164,14 +183,7 @@ def assign_pass(points: DataFrame, model: CenterModel, vector_col: str = "vector
     if len(model.blocks) == 1:
         bc = spark.sparkContext.broadcast(model.blocks)
         partials = points.select(vector_col).mapInArrow(_partial_sums(bc, dim, k_max), schema)
-        if points.rdd.getNumPartitions() * max(model.k, 1) <= MAX_DRIVER_PARTIALS:
-            table = partials.toArrow()
-        else:
-            view = f"partials_{uuid.uuid4().hex}"
-            partials.createOrReplaceTempView(view)
-            merged = ", ".join(["sum(n) AS n", "sum(cost) AS cost"] + [f"sum({c}) AS {c}" for c in sum_cols])
-            table = spark.sql(f"SELECT cluster_id, {merged} FROM {view} GROUP BY cluster_id").toArrow()
-            spark.catalog.dropTempView(view)
+        table = merge_partials(partials, ["n", "cost", *sum_cols], points.rdd.getNumPartitions() * max(model.k, 1))
         bc.unpersist()
     else:
         # Centers too large for one broadcast: label block by block, then

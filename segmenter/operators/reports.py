@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from segmenter.operators.kmeans import merge_partials
 from segmenter.operators.nearest import CenterModel, usable_rows, vectors_to_matrix
 from segmenter.session import ship_package
 
@@ -135,28 +136,58 @@ def _silhouette_batches(sums_bc, dim: int):
     return run
 
 
+def _unit_sums(dim: int, k_max: int):
+    """Arrow function: per task, member counts and sums of unit vectors."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((k_max, dim))
+        counts = np.zeros(k_max, dtype=np.int64)
+        for batch in batches:
+            cid = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
+            x, rows = vectors_to_matrix(batch.column(1), dim)
+            if not len(rows):
+                continue
+            _, norms = usable_rows(x)
+            ids = cid[rows]
+            counts += np.bincount(ids, minlength=k_max)
+            np.add.at(sums, ids, x / norms[:, None])
+        present = np.flatnonzero(counts)
+        cols = [pa.array(present.astype(np.int32)), pa.array(counts[present])]
+        cols += [pa.array(sums[present, j]) for j in range(dim)]
+        yield pa.RecordBatch.from_arrays(cols, names=["cluster_id", "n"] + [f"u{j}" for j in range(dim)])
+
+    return run
+
+
 def silhouette(members: DataFrame) -> DataFrame:
     """Per cluster: members and mean silhouette (members must be usable).
 
-    Two passes over the cached members: a native aggregate of per-cluster
-    unit-vector sums (k rows, collected and broadcast), then an Arrow stage
-    scoring each member against those sums."""
+    Two passes over the cached members: per-cluster unit-vector sums (at
+    most k rows per task, merged into k rows and broadcast), then an Arrow
+    stage scoring each member against those sums."""
     spark = members.sparkSession
     ship_package(spark)
     members = members.select("cluster_id", "vector").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        dim = int(members.agg(F.max(F.size("vector"))).first()[0] or 0)
-        norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, v: s + v * v))
-        unit = members.withColumn("_u", F.transform("vector", lambda x: x / norm))
-        aggs = [F.count(F.lit(1)).alias("n")] + [F.sum(F.col("_u")[j]).alias(f"u{j}") for j in range(dim)]
-        rows = unit.groupBy("cluster_id").agg(*aggs).orderBy("cluster_id").collect()
-        ids = np.array([r["cluster_id"] for r in rows], dtype=np.int64)
-        counts = np.array([r["n"] for r in rows], dtype=np.int64)
-        unit_sums = np.array([[r[f"u{j}"] for j in range(dim)] for r in rows], dtype=np.float64)
-        unit_sums = unit_sums.reshape(len(rows), dim)
-        bc = spark.sparkContext.broadcast((ids, unit_sums, counts))
-        schema = T.StructType([T.StructField("cluster_id", T.IntegerType()), T.StructField("s", T.DoubleType())])
-        scored = members.mapInArrow(_silhouette_batches(bc, dim), schema)
+        stats = members.agg(F.max(F.size("vector")), F.max("cluster_id")).first()
+        dim, k_max = int(stats[0] or 0), int(stats[1] if stats[1] is not None else -1) + 1
+        schema = T.StructType(
+            [T.StructField("cluster_id", T.IntegerType()), T.StructField("n", T.LongType())]
+            + [T.StructField(f"u{j}", T.DoubleType()) for j in range(dim)]
+        )
+        partials = members.mapInArrow(_unit_sums(dim, k_max), schema)
+        cols = [f"u{j}" for j in range(dim)]
+        table = merge_partials(partials, ["n", *cols], members.rdd.getNumPartitions() * max(k_max, 1))
+        counts_all = np.zeros(k_max, dtype=np.int64)
+        sums_all = np.zeros((k_max, dim))
+        if table.num_rows:
+            cid = table.column("cluster_id").to_numpy()
+            np.add.at(counts_all, cid, table.column("n").to_numpy())
+            np.add.at(sums_all, cid, np.column_stack([table.column(c).to_numpy() for c in cols]))
+        ids = np.flatnonzero(counts_all)
+        bc = spark.sparkContext.broadcast((ids, sums_all[ids], counts_all[ids]))
+        out_schema = T.StructType([T.StructField("cluster_id", T.IntegerType()), T.StructField("s", T.DoubleType())])
+        scored = members.mapInArrow(_silhouette_batches(bc, dim), out_schema)
         out = scored.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("members"), F.avg("s").alias("silhouette"))
         return spark.createDataFrame(out.collect(), out.schema)
     finally:
