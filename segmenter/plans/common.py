@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmenter.functions.vectors import is_usable
 from segmenter.operators.nearest import CenterModel, label_points
 from segmenter.sources.centers import load_centers
 from segmenter.sources.lines import ingest_records
@@ -45,7 +44,3 @@ def snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     aggregate over the array column)."""
     uv = read_table(spark, data_dir, "user_vectors")
     return uv.select("device_id", "day", "vector").distinct()
-
-
-def usable(col) -> F.Column:
-    return is_usable(col)

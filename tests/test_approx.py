@@ -5,10 +5,9 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from segmenter.plans import label_jobs
-from segmenter.plans.common import labelled_records, records, saved_model
+from segmenter.plans.common import labelled_records, saved_model
 
 
 @pytest.fixture(scope="module")
