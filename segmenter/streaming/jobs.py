@@ -6,6 +6,8 @@ stopped query resumes without losing or repeating rows:
 
 * append-only outputs (:func:`start_dedup`, :func:`start_labelling`) use the
   file sink, whose commit log makes each micro-batch visible exactly once;
+* closed hourly counts (:func:`start_closed_counts`) are appended once per
+  hour when a watermark closes it, for files processed in landing order;
 * running counts (:func:`start_counts`, :func:`start_quality`) are stateful
   aggregations in update mode whose changed rows are written per epoch; a
   replayed epoch overwrites its own folder, and :func:`latest_counts` keeps
@@ -70,6 +72,55 @@ def counted_lines_stream(lines: DataFrame, model: CenterModel) -> DataFrame:
     return labelled.groupBy("batch", "cluster_id").agg(F.count(F.lit(1)).alias("lines"))
 
 
+CLOSED_COUNTS_SCHEMA = "batch STRING, cluster_id INT, lines BIGINT"
+
+
+def _close_hours(key, frames, state):
+    """Per (batch, cluster): adds a micro-batch's lines to the count and, once
+    the arrival watermark passes the hour's close, emits the count once."""
+    import datetime as dt
+
+    import pandas as pd
+
+    if state.hasTimedOut:
+        (count,) = state.get
+        state.remove()
+        yield pd.DataFrame({"batch": [key[0]], "cluster_id": [key[1]], "lines": [count]})
+        return
+    added = sum(len(f) for f in frames)
+    count = (state.get[0] if state.exists else 0) + added
+    state.update((count,))
+    start = dt.datetime.strptime(key[0], "%Y%m%d%H").replace(tzinfo=dt.timezone.utc)
+    state.setTimeoutTimestamp(int((start.timestamp() + 24 * 3600) * 1000))
+
+
+def closed_counts_stream(lines: DataFrame, model: CenterModel) -> DataFrame:
+    """Per (batch, cluster) counts emitted once, when the hour is closed.
+
+    An hour closes 24 hours after it begins, the last moment a line of it
+    can count. The clock is the arrival time: a watermark on ``arrived_at``
+    passes an hour's close once a line landing after it has been seen, and
+    the per-key state then emits its count and is dropped. Lines are counted
+    by the same row rule as :func:`counted_lines_stream`. Files must be
+    processed in landing order (the file source's default); replayed out of
+    order, use the running counts of :func:`counted_lines_stream`.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    kept = L.kept_lines(lines, keep=("batch", "arrived_at"))
+    close_s = key_epoch_seconds(F.col("batch")) + 24 * 3600
+    on_time = kept.where(F.unix_micros("arrived_at") < close_s * F.lit(1_000_000))
+    vec = on_time.select("batch", "arrived_at", L.split_vector_text(F.col("vector_text")).alias("vector"))
+    labelled = label_points(vec, model).select("batch", "arrived_at", "cluster_id")
+    return (
+        labelled.withWatermark("arrived_at", "0 seconds")
+        .groupBy("batch", "cluster_id")
+        .applyInPandasWithState(
+            _close_hours, CLOSED_COUNTS_SCHEMA, "lines BIGINT", "append", GroupStateTimeout.EventTimeTimeout
+        )
+    )
+
+
 def quality_stream(lines: DataFrame) -> DataFrame:
     """Per-batch line quality counts, updated with every micro-batch."""
     classified = line_classes(lines.select("line", "batch"))
@@ -115,6 +166,13 @@ def start_counts(
     return _update(counted_lines_stream(lines, model), output, checkpoint, available_now)
 
 
+def start_closed_counts(
+    lines: DataFrame, model: CenterModel, output: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Appends each closed hour's counts to the ``output`` table once."""
+    return _append(closed_counts_stream(lines, model), output, checkpoint, available_now)
+
+
 def start_quality(lines: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     return _update(quality_stream(lines), output, checkpoint, available_now)
 

@@ -70,3 +70,37 @@ def test_counts_drop_late_lines_only(spark, staged, sf001, tmp_path):
     batch_counts = S.counted_lines_stream(spark.read.parquet(os.path.join(sf001, "vector_lines.parquet")), model)
     want = {(r.batch, r.cluster_id): r.lines for r in batch_counts.collect()}
     assert got == want
+
+
+def test_closed_hours_emit_final_counts(spark, sf001, tmp_path):
+    """Files landing in arrival order, in two runs: every hour the watermark
+    has closed is emitted once with the same counts as the batch rule."""
+    src = spark.read.parquet(os.path.join(sf001, "vector_lines.parquet"))
+    staging = str(tmp_path / "staging")
+    ordered = src.withColumn("_hour", F.date_trunc("hour", "arrived_at"))
+    hours = sorted(r._hour for r in ordered.select("_hour").distinct().collect())
+    step = max(1, len(hours) // 8)
+    groups = [hours[i : i + step] for i in range(0, len(hours), step)]
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    model = saved_model(spark, sf001)
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for i, group in enumerate(groups):
+        part = ordered.where(F.col("_hour").isin(group)).drop("_hour")
+        part.coalesce(1).write.parquet(f"{staging}/{i:03d}")
+        name = [f for f in os.listdir(f"{staging}/{i:03d}") if f.endswith(".parquet")][0]
+        shutil.copy(f"{staging}/{i:03d}/{name}", landing / f"{i:03d}.parquet")
+        if i in (len(groups) // 2, len(groups) - 1):
+            lines = S.read_line_stream(spark, str(landing), max_files_per_trigger=1)
+            S.start_closed_counts(lines, model, out, ckpt).awaitTermination()
+    got = {(r.batch, r.cluster_id): r.lines for r in spark.read.parquet(out).collect()}
+    want = {(r.batch, r.cluster_id): r.lines for r in S.counted_lines_stream(src, model).collect()}
+    assert got, "no hour was closed"
+    assert len(got) == len(set(got))
+    for key, n in got.items():
+        assert want[key] == n
+    closed_batches = {b for b, _ in got}
+    assert len(closed_batches) >= 0.5 * len({b for b, _ in want})
+    for key, n in want.items():
+        if key[0] in closed_batches:
+            assert got.get(key) == n
