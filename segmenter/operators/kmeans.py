@@ -156,7 +156,9 @@ def merge_partials(partials: DataFrame, value_cols: list[str], max_rows: int) ->
         spark.catalog.dropTempView(view)
 
 
-def assign_pass(points: DataFrame, model: CenterModel, vector_col: str = "vector") -> PassStats:
+def assign_pass(
+    points: DataFrame, model: CenterModel, vector_col: str = "vector", num_partitions: int | None = None
+) -> PassStats:
     """Runs one distributed assignment and returns per-cluster counts, costs
     and vector sums.
 
@@ -183,7 +185,8 @@ def assign_pass(points: DataFrame, model: CenterModel, vector_col: str = "vector
     if len(model.blocks) == 1:
         bc = spark.sparkContext.broadcast(model.blocks)
         partials = points.select(vector_col).mapInArrow(_partial_sums(bc, dim, k_max), schema)
-        table = merge_partials(partials, ["n", "cost", *sum_cols], points.rdd.getNumPartitions() * max(model.k, 1))
+        parts = num_partitions if num_partitions is not None else points.rdd.getNumPartitions()
+        table = merge_partials(partials, ["n", "cost", *sum_cols], parts * max(model.k, 1))
         bc.unpersist()
     else:
         # Centers too large for one broadcast: label block by block, then
@@ -309,9 +312,10 @@ def fit(
         if dims[0] is not None and model.k and (dims[0] != model.dim or dims[1] != model.dim):
             raise ValueError(f"points of dimension {dims[0]}..{dims[1]} do not match centers of {model.dim}")
         vectors = usable.select(vector_col)
+        parts = usable.rdd.getNumPartitions()
         converged = bool(history and history[-1][3])
         while len(history) < max_iter and not converged:
-            stats = assign_pass(vectors, model, vector_col)
+            stats = assign_pass(vectors, model, vector_col, parts)
             new, shift = updated_centers(model, stats)
             max_shift = float(shift.max()) if len(shift) else 0.0
             converged = max_shift < threshold
