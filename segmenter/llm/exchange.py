@@ -16,6 +16,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from segmenter.llm.textscan import mix
+
 PACKED = "bucket INT, kind INT, n LONG, keys BINARY, first BINARY, second BINARY"
 ARROW = pa.schema(
     [
@@ -43,6 +45,11 @@ def unplaned(data: bytes, n: int) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(8, n).T).view(np.uint64).ravel()
 
 
+def id_keys(ids: np.ndarray) -> np.ndarray:
+    """Evenly spread keys that bring the records of an id together."""
+    return mix(ids.astype(np.int64).view(np.uint64) + np.uint64(0x9E3779B97F4A7C15))
+
+
 def bucket_count(spark: SparkSession) -> int:
     """Buckets of a packed shuffle: a few for each shuffle partition."""
     return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))

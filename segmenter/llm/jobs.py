@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmenter.llm import language, personal_data, piece_sampling, pivot_search, quality_rules, source_mixing, toxicity, warc
+from segmenter.llm import language, personal_data, piece_sampling, pivot_search, quality_rules, repeat_removal, source_mixing, toxicity, warc
 from segmenter.llm.ngram_join import similar_components
 from segmenter.llm.scratch import new_path
 
@@ -120,3 +120,16 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = table(spark, data_dir, "embeddings").where(whole).select(F.col("vec_id").alias("id"), steps.alias("vector"))
     found = pivot_search.largest_products(vectors, vectors.where(F.col("id") % 20 == 0), k=20)
     return found.withColumnRenamed("id", "vec_id")
+
+
+def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of every document without strings of 50 bytes that a
+    document with a smaller id has too."""
+    found = repeat_removal.remove_repeats(table(spark, data_dir, "documents").select(F.col("doc_id").alias("id"), "text"))
+    return found.select(
+        F.col("id").alias("doc_id"),
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

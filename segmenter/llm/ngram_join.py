@@ -37,10 +37,6 @@ CHUNK_BYTES = 16 << 20
 TOKENS, SIZES = 0, 1
 
 
-def _key(ids: np.ndarray) -> np.ndarray:
-    return mix(ids.astype(np.int64).view(np.uint64) + np.uint64(0x9E3779B97F4A7C15))
-
-
 def _scan(size: int, buckets: int):
     """Texts to packed (n-gram, id) and (id, set size) records."""
 
@@ -52,7 +48,7 @@ def _scan(size: int, buckets: int):
                 yield from exchange.pack(np.concatenate(keys), np.concatenate(owners), None, buckets, TOKENS)
             if ids:
                 own = np.array(ids, dtype=np.int64)
-                yield from exchange.pack(_key(own), own, np.array(counts, dtype=np.int64), buckets, SIZES)
+                yield from exchange.pack(exchange.id_keys(own), own, np.array(counts, dtype=np.int64), buckets, SIZES)
 
         for batch in batches:
             doc_ids = batch.column(0).to_numpy()
@@ -83,7 +79,7 @@ def _shared(buckets: int):
         def flush() -> Iterator[pa.RecordBatch]:
             if owners:
                 own = np.concatenate(owners)
-                yield from exchange.pack(_key(own), own, np.concatenate(ordered), buckets, TOKENS)
+                yield from exchange.pack(exchange.id_keys(own), own, np.concatenate(ordered), buckets, TOKENS)
 
         for rows in exchange.by_bucket(batches):
             sizes = [tuple(r[name] for name in exchange.ARROW.names) for r in rows if r["kind"] == SIZES]
