@@ -25,6 +25,8 @@ from segmenter.session import ship_package
 
 BLANK = "▁"
 TABLE_BITS = 18
+#: Bytes of text segmented at once; the lattice takes some hundred times that.
+WORK_BYTES = 1 << 20
 
 
 class PieceModel:
@@ -231,7 +233,7 @@ def encode(text: Column, key: Column, spark: SparkSession, model_path: str, alph
         for texts, keys in parts:
             seeds = keys.to_numpy(zero_copy_only=False).view(np.uint64)
             ids, counts = [np.zeros(0, dtype=np.int32)], [np.zeros(1, dtype=np.int64)]
-            for first, end, data, offsets in slices(texts):
+            for first, end, data, offsets in slices(texts, WORK_BYTES):
                 found, sizes = sample_slice(data, offsets, seeds[first:end], model)
                 ids.append(found)
                 counts.append(sizes)
