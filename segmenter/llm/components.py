@@ -42,5 +42,5 @@ def star(edges: DataFrame, larger: bool) -> DataFrame:
         moved = near.where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
     else:
         moved = near.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        moved = moved.union(least.select("a", F.col("m").alias("b")))
-    return moved.where("a <> b").distinct()
+        moved = moved.union(least.select("a", F.col("m").alias("b"))).distinct()
+    return moved.where("a <> b")

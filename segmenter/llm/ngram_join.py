@@ -239,19 +239,21 @@ def similar_components(texts: DataFrame, id_col: str, text_col: str, size: int =
     links = written(_joined_links(first.select(*columns), percent), "ngram-links")
 
     # Across the chunks of a large group: what its first text does not reach.
+    final = components(links)
     large = members.where("chunks > 1")
-    reached = components(links).withColumnRenamed("component_id", "near")
+    reached = final.withColumnRenamed("component_id", "near")
     apart = large.join(reached, "id", "left").where("coalesce(near, id) <> component_id").drop("near")
     parts = apart.groupBy("component_id").agg(F.ceil(F.sum(F.length("keys")) / CHUNK_BYTES).cast("int").alias("parts"))
-    stored = apart.join(parts, "component_id").withColumns(
-        {"part": F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"), "stored": F.lit(True)}
-    )
-    stored = stored.withColumn("chunk", F.explode(every))
-    probes = large.join(parts, "component_id").withColumns({"chunk": F.col("own"), "stored": F.lit(False)})
-    probes = probes.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    across = _joined_links(stored.select(*columns).union(probes.select(*columns)), percent)
-
-    final = components(links.union(across))
+    parts = written(parts, "ngram-parts")
+    if not parts.isEmpty():
+        stored = apart.join(parts, "component_id").withColumns(
+            {"part": F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"), "stored": F.lit(True)}
+        )
+        stored = stored.withColumn("chunk", F.explode(every))
+        probes = large.join(parts, "component_id").withColumns({"chunk": F.col("own"), "stored": F.lit(False)})
+        probes = probes.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        across = _joined_links(stored.select(*columns).union(probes.select(*columns)), percent)
+        final = components(links.union(across))
     return sets.select("id", "n_shingles").join(final, "id", "left").withColumn(
         "component_id", F.coalesce("component_id", "id")
     )
