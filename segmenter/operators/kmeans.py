@@ -10,13 +10,14 @@ is below ``threshold``.
 
 Each pass is a single Spark job: a narrow Arrow stage assigns points and
 sums them per cluster inside each task (at most k partial rows per task
-leave it), a hash aggregate merges the partials (one row per cluster), and
-only that k x d result is collected to update the centers on the driver.
-Points are cached once; the plan does not grow between passes.
+leave it), a hash aggregate merges the partials in the cluster, and only that
+k x d result is collected to update the centers on the driver. Points are
+cached once; the plan does not grow between passes.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -29,11 +30,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from segmenter.functions.vectors import is_usable
-from segmenter.session import ship_package
+from segmenter.session import path_exists, ship_package
 from segmenter.operators.nearest import (
     CenterModel,
     label_points,
-    nearest_in_block,
+    nearest_in_blocks,
     usable_rows,
     vectors_to_matrix,
 )
@@ -67,36 +68,50 @@ def sample_centers(
     if k < 1:
         raise ValueError("k must be at least 1")
     order = seed_order(seed, list(key_cols), list(tie_cols))
-    usable = points.where(is_usable(F.col(vector_col)))
-    top = usable.orderBy(*order).limit(k)
-    cols = [c for c in points.columns]
-    ranked = top.withColumn("_h", order[0])
-    rows = ranked.collect()
-    rows.sort(key=lambda r: tuple([r["_h"]] + [r[c] for c in tie_cols]))
-    data = [(i, *[r[c] for c in cols]) for i, r in enumerate(rows)]
+    rows = first_rows(points.where(is_usable(F.col(vector_col))), order, k)
+    data = [(i, *row) for i, row in enumerate(rows)]
     schema = T.StructType([T.StructField("cluster_id", T.IntegerType(), False)] + list(points.schema.fields))
     return points.sparkSession.createDataFrame(data, schema)
 
 
-def _partial_sums(model_bc, dim: int, k_max: int):
+#: Tasks whose first rows are merged into one.
+MERGE = 16
+
+
+def first_rows(rows: DataFrame, order: list, k: int) -> list[tuple]:
+    """The first ``k`` rows in ``order``. Each task keeps its first k; groups
+    of tasks are merged down to k rows each until one group is left, so the
+    driver gets k rows however many tasks there are."""
+    columns = rows.columns
+    named = rows.withColumns({f"_o{i}": column for i, column in enumerate(order)})
+    keys = [f"_o{i}" for i in range(len(order))]
+    parts = rows.rdd.getNumPartitions()
+
+    def first(df: DataFrame) -> DataFrame:
+        # The lower 33 bits of the id count the rows of a partition.
+        place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+        return df.sortWithinPartitions(*keys).withColumn("_place", place).where(F.col("_place") < k).drop("_place")
+
+    top = first(named)
+    while parts > 1:
+        parts = -(-parts // MERGE)
+        top = first(top.withColumn("_part", F.floor(F.spark_partition_id() / MERGE)).repartition(parts, "_part").drop("_part"))
+    found = sorted(top.collect(), key=lambda row: tuple(row[key] for key in keys))
+    return [tuple(row[column] for column in columns) for row in found[:k]]
+
+
+def _partial_sums(shared: list, dim: int, k_max: int):
     """Arrow function: per task, cluster counts, costs and vector sums."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = model_bc.value
         sums = np.zeros((k_max, dim))
         counts = np.zeros(k_max, dtype=np.int64)
         costs = np.zeros(k_max)
         for batch in batches:
-            x, rows = vectors_to_matrix(batch.column(0), dim)
-            ok, norms = usable_rows(x)
-            x, norms = x[ok], norms[ok]
-            best_id = np.full(len(x), -1, dtype=np.int32)
-            best_d = np.full(len(x), np.inf)
-            for block in blocks:
-                bid, bd = nearest_in_block(x, norms, block)
-                better = bd < best_d
-                best_id[better] = bid[better]
-                best_d[better] = bd[better]
+            x, _ = vectors_to_matrix(batch.column(0), dim)
+            ok, scaled, norms = usable_rows(x)
+            x = x[ok]
+            best_id, best_d = nearest_in_blocks(scaled[ok], norms[ok], shared)
             hit = best_id >= 0
             ids, x, dist = best_id[hit], x[hit], best_d[hit]
             if len(ids) == 0:
@@ -132,20 +147,8 @@ class PassStats:
         return float(self.costs.sum())
 
 
-# Largest number of per-task partial rows (partitions x k) merged on the
-# driver; above it the partials are merged by a hash aggregate in the cluster.
-MAX_DRIVER_PARTIALS = 250_000
-
-
-def merge_partials(partials: DataFrame, value_cols: list[str], max_rows: int) -> pa.Table:
-    """Per-task partial rows keyed by ``cluster_id``, as an Arrow table.
-
-    When at most :data:`MAX_DRIVER_PARTIALS` rows can exist (``max_rows``,
-    partitions x keys) they are fetched as they are for the caller to add up;
-    otherwise one SQL hash aggregate sums them per key in the cluster first.
-    """
-    if max_rows <= MAX_DRIVER_PARTIALS:
-        return partials.toArrow()
+def merge_partials(partials: DataFrame, value_cols: list[str]) -> pa.Table:
+    """Per-task partial rows added up per ``cluster_id`` in the cluster."""
     spark = partials.sparkSession
     view = f"partials_{uuid.uuid4().hex}"
     partials.createOrReplaceTempView(view)
@@ -157,15 +160,12 @@ def merge_partials(partials: DataFrame, value_cols: list[str], max_rows: int) ->
 
 
 def assign_pass(
-    points: DataFrame, model: CenterModel, vector_col: str = "vector", num_partitions: int | None = None
+    points: DataFrame, model: CenterModel, vector_col: str = "vector"
 ) -> PassStats:
     """Runs one distributed assignment and returns per-cluster counts, costs
     and vector sums.
 
-    Each task emits at most k partial rows. When partitions x k is below
-    :data:`MAX_DRIVER_PARTIALS` they are fetched as Arrow and merged with
-    NumPy, as ``RDD.aggregate`` would; otherwise a native hash aggregate
-    merges them in the cluster first and only k rows are fetched."""
+    Each task emits at most k partial rows, which a hash aggregate merges."""
     spark = points.sparkSession
     ship_package(spark)
     dim = model.dim
@@ -182,20 +182,10 @@ def assign_pass(
     costs = np.zeros(k_max)
     sums = np.zeros((k_max, dim))
     sum_cols = [f"s{j}" for j in range(dim)]
-    if len(model.blocks) == 1:
-        bc = spark.sparkContext.broadcast(model.blocks)
-        partials = points.select(vector_col).mapInArrow(_partial_sums(bc, dim, k_max), schema)
-        parts = num_partitions if num_partitions is not None else points.rdd.getNumPartitions()
-        table = merge_partials(partials, ["n", "cost", *sum_cols], parts * max(model.k, 1))
-        bc.unpersist()
-    else:
-        # Centers too large for one broadcast: label block by block, then
-        # let a native hash aggregate build the sums.
-        labelled = label_points(points.select(vector_col), model, vector_col).where(F.col("cluster_id") >= 0)
-        aggs = [F.count(F.lit(1)).alias("n"), F.sum("distance").alias("cost")] + [
-            F.sum(F.col(vector_col)[j]).alias(f"s{j}") for j in range(dim)
-        ]
-        table = labelled.groupBy("cluster_id").agg(*aggs).toArrow()
+    shared = model.broadcast(spark)
+    table = merge_partials(points.select(vector_col).mapInArrow(_partial_sums(shared, dim, k_max), schema), ["n", "cost", *sum_cols])
+    for block in shared:
+        block.unpersist()
     if table.num_rows:
         ids = table.column("cluster_id").to_numpy()
         np.add.at(counts, ids, table.column("n").to_numpy())
@@ -206,7 +196,8 @@ def assign_pass(
 
 
 def updated_centers(model: CenterModel, stats: PassStats) -> tuple[np.ndarray, np.ndarray]:
-    """New center matrix (rows in ``model.ids`` order) and per-center shift."""
+    """New center matrix (rows in ``model.ids`` order) and per-center shift.
+    Centers that cannot win stay as they are and do not shift."""
     old = model.matrix
     new = old.copy()
     ids = model.ids
@@ -215,7 +206,7 @@ def updated_centers(model: CenterModel, stats: PassStats) -> tuple[np.ndarray, n
         means = stats.sums[ids] / n[:, None]
     move = (n > 0) & (means != 0).any(axis=1) & np.isfinite(means).all(axis=1)
     new[move] = means[move]
-    shift = np.sqrt(((new - old) ** 2).sum(axis=1))
+    shift = np.where(move, np.sqrt(((new - old) ** 2).sum(axis=1)), 0.0)
     return new, shift
 
 
@@ -237,36 +228,34 @@ class FitResult:
         return spark.createDataFrame(self.history, HISTORY_SCHEMA)
 
 
-def _save_pass(spark: SparkSession, state_dir: str, iteration: int, model: CenterModel, row) -> None:
-    """Appends one pass (centers plus its history row) to the state table in
-    a single write, so a pass is either fully saved or absent."""
-    data = [
-        (iteration, int(i), [float(v) for v in vec], float(row[1]), float(row[2]), bool(row[3]))
-        for i, vec in zip(model.ids, model.matrix)
-    ]
-    schema = "pass INT, cluster_id INT, center ARRAY<DOUBLE>, cost DOUBLE, max_shift DOUBLE, converged BOOLEAN"
-    spark.createDataFrame(data, schema).write.mode("append").partitionBy("pass").parquet(state_dir)
+STATE_SCHEMA = (
+    "cluster_id INT, center ARRAY<DOUBLE>, centers INT, settings STRING,"
+    f" history ARRAY<STRUCT<{HISTORY_SCHEMA.replace(' INT', ': INT').replace(' DOUBLE', ': DOUBLE').replace(' BOOLEAN', ': BOOLEAN')}>>"
+)
 
 
-def _load_state(spark: SparkSession, state_dir: str):
-    """Latest saved pass: (model rows, history) or None when nothing saved."""
-    try:
-        saved = spark.read.parquet(state_dir)
-    except Exception as exc:  # the folder does not exist yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-    last = saved.agg(F.max("pass")).first()[0]
-    if last is None:
-        return None
-    history = (
-        saved.groupBy("pass")
-        .agg(F.first("cost"), F.first("max_shift"), F.first("converged"))
-        .orderBy("pass")
-        .collect()
-    )
-    rows = saved.where(F.col("pass") == last).select("cluster_id", "center").orderBy("cluster_id").collect()
-    return rows, [(int(h[0]), float(h[1]), float(h[2]), bool(h[3])) for h in history]
+def _save_pass(spark: SparkSession, state_dir: str, settings: str, history: list, model: CenterModel) -> None:
+    """Saves the centers and history after a pass in a folder of its own."""
+    data = [(i, center, model.k, settings, history) for i, center in model.to_rows()]
+    path = f"{state_dir}/pass-{history[-1][0]:04d}"
+    spark.createDataFrame(data, STATE_SCHEMA).write.mode("overwrite").parquet(path)
+
+
+def _load_state(spark: SparkSession, state_dir: str, settings: str, max_iter: int):
+    """Centers and history of the newest pass that was saved whole, or None.
+    A state of other settings is refused."""
+    for number in range(max_iter, 0, -1):
+        path = f"{state_dir}/pass-{number:04d}"
+        if not path_exists(spark, f"{path}/_SUCCESS"):
+            continue
+        rows = spark.read.schema(STATE_SCHEMA).parquet(path).orderBy("cluster_id").collect()
+        if not rows or len(rows) != rows[0].centers:
+            continue
+        if rows[0].settings != settings:
+            raise ValueError(f"{state_dir} holds a training with {rows[0].settings}, not {settings}")
+        centers = spark.createDataFrame([(r.cluster_id, r.center) for r in rows], CENTERS_SCHEMA)
+        return CenterModel.from_dataframe(centers), [tuple(h) for h in rows[0].history]
+    return None
 
 
 def fit(
@@ -282,86 +271,65 @@ def fit(
     state_dir: str | None = None,
     stop_after: int | None = None,
     on_pass=None,
+    partitions: int | None = None,
+    source: str = "",
 ) -> FitResult:
     """Trains cosine k-means on the usable rows of ``points``.
 
     Seeds come from :func:`sample_centers` unless ``initial_centers``
     (``cluster_id, center``) is given. With ``state_dir`` every pass is saved
-    and a rerun continues from the last saved pass; ``stop_after`` stops
-    (raising :class:`TrainingStopped`) once that many passes are saved.
-    ``on_pass`` is called with each history row.
+    and a rerun continues from the last pass saved whole; it must have the
+    same k, seed, threshold and ``source`` (a name of the input).
+    ``stop_after`` stops (raising :class:`TrainingStopped`) once that many
+    passes are saved. ``on_pass`` is called with each history row.
+    ``partitions`` spreads the points anew; by default they stay as they are.
     """
     spark = points.sparkSession
     history: list[tuple[int, float, float, bool]] = []
-    keep = list(dict.fromkeys([*key_cols, *tie_cols, vector_col]))
-    usable = cache_points(points.where(is_usable(F.col(vector_col))).select(*keep))
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    settings = json.dumps({"k": k, "seed": seed, "threshold": threshold, "source": source})
+    usable = points.where(is_usable(F.col(vector_col)))
+    vectors = usable.select(vector_col)
+    if partitions:
+        vectors = vectors.repartition(partitions)
+    vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        state = _load_state(spark, state_dir) if state_dir else None
+        state = _load_state(spark, state_dir, settings, max_iter) if state_dir else None
         if state is not None:
-            rows, history = state
-            matrix = np.array([r[1] for r in rows], dtype=np.float64)
-            model = CenterModel.from_arrays([r[0] for r in rows], matrix)
+            model, history = state
         elif initial_centers is not None:
             model = CenterModel.from_dataframe(initial_centers)
         else:
-            seeds = _top_seeds(usable, k, seed, key_cols, tie_cols, vector_col)
-            model = CenterModel.from_dataframe(seeds)
-            if model.k == 0:
+            order = seed_order(seed, list(key_cols), list(tie_cols))
+            named = usable.select(*dict.fromkeys([*key_cols, *tie_cols]), F.col(vector_col).alias("_vector"))
+            seeds = [(i, row[-1]) for i, row in enumerate(first_rows(named, order, k))]
+            if not seeds:
                 raise ValueError("no usable points to seed from")
-        dims = usable.agg(F.min(F.size(vector_col)), F.max(F.size(vector_col))).first()
+            model = CenterModel.from_dataframe(spark.createDataFrame(seeds, CENTERS_SCHEMA))
+        dims = vectors.agg(F.min(F.size(vector_col)), F.max(F.size(vector_col))).first()
         if dims[0] is not None and model.k and (dims[0] != model.dim or dims[1] != model.dim):
             raise ValueError(f"points of dimension {dims[0]}..{dims[1]} do not match centers of {model.dim}")
-        vectors = usable.select(vector_col)
-        parts = usable.rdd.getNumPartitions()
         converged = bool(history and history[-1][3])
         while len(history) < max_iter and not converged:
-            stats = assign_pass(vectors, model, vector_col, parts)
+            stats = assign_pass(vectors, model, vector_col)
             new, shift = updated_centers(model, stats)
             max_shift = float(shift.max()) if len(shift) else 0.0
             converged = max_shift < threshold
             row = (len(history) + 1, stats.cost, max_shift, converged)
-            model = CenterModel.from_arrays(model.ids, new)
+            model = CenterModel.from_arrays(model.ids, new, unfit=model.unfit)
             history.append(row)
             if on_pass is not None:
                 on_pass(row)
             if state_dir:
-                _save_pass(spark, state_dir, row[0], model, row)
+                _save_pass(spark, state_dir, settings, history, model)
                 if stop_after is not None and row[0] >= stop_after and not converged and row[0] < max_iter:
                     raise TrainingStopped(f"stopped after pass {row[0]}")
     finally:
-        usable.unpersist()
+        vectors.unpersist()
     return FitResult(model, history)
 
 
-def cache_points(points: DataFrame) -> DataFrame:
-    """Persists points for repeated passes (memory, spilling to disk).
-
-    A small input that landed in fewer partitions than the session has cores
-    is spread over the cores first, since every pass is CPU-bound; a large
-    input already has many partitions and is cached as it is."""
-    spark = points.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    cached = points.persist(StorageLevel.MEMORY_AND_DISK)
-    n = cached.count()
-    if cached.rdd.getNumPartitions() < cores and n >= 2 * cores:
-        spread = points.repartition(cores).persist(StorageLevel.MEMORY_AND_DISK)
-        spread.count()
-        cached.unpersist()
-        cached = spread
-    return cached
-
-
-def _top_seeds(usable: DataFrame, k: int, seed: int, key_cols, tie_cols, vector_col: str) -> DataFrame:
-    """``cluster_id, center`` of the first k points in seed order."""
-    if k < 1:
-        raise ValueError("k must be at least 1")
-    order = seed_order(seed, list(key_cols), list(tie_cols))
-    top = usable.orderBy(*order).limit(k).select(*[o.alias(f"_o{i}") for i, o in enumerate(order)], vector_col)
-    rows = sorted(top.collect(), key=lambda r: tuple(r[f"_o{i}"] for i in range(len(order))))
-    data = [(i, list(r[vector_col])) for i, r in enumerate(rows)]
-    return usable.sparkSession.createDataFrame(data, CENTERS_SCHEMA)
-
-
 def final_cost(points: DataFrame, model: CenterModel, vector_col: str = "vector") -> tuple[float, int]:
     """Sum of distances of usable points to their nearest center, and the
     number of points counted."""

@@ -6,10 +6,10 @@ the search runs as an Arrow batch function (``mapInArrow``) that multiplies
 each batch of points by the center matrix with NumPy. Points are never
 shuffled: the work is one narrow stage over the point partitions.
 
-The centers reach the tasks as a broadcast NumPy matrix. Its size is checked
-first; a center set above ``max_block_bytes`` is cut into blocks and the
-search is chained block by block (each step keeps the better of its own
-best and the best so far), so no single broadcast grows with k.
+The centers reach the tasks as broadcast NumPy matrices, cut into blocks of
+bounded size. One Arrow stage goes through the list of blocks and keeps the
+best center so far, so that no single broadcast grows with k and one block is
+just the shortest list.
 
 Distance is ``1 - a.c / (|a| |c|)``. A point is usable when it is non-NULL,
 has the model's dimension, and is finite and not all zero; a center likewise.
@@ -57,13 +57,20 @@ def vectors_to_matrix(arr: pa.Array | pa.ChunkedArray, dim: int) -> tuple[np.nda
     return values[gather], rows
 
 
-def usable_rows(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Mask of finite, non-zero rows and the row norms."""
-    finite = np.isfinite(x).all(axis=1)
-    nonzero = (x != 0).any(axis=1)
+def usable_rows(x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Mask of finite, non-zero rows; the rows scaled so that their largest
+    element is near one; and the lengths of the scaled rows.
+
+    Scaling by a power of two is exact and keeps the squares of very large or
+    very small elements in range; cosine distances do not depend on it."""
+    with np.errstate(invalid="ignore"):
+        largest = np.abs(x).max(axis=1, initial=0.0)
+    ok = np.isfinite(largest) & (largest > 0)
+    _, exponents = np.frexp(np.where(ok, largest, 1.0))
+    scaled = np.ldexp(x, -exponents[:, None])
     with np.errstate(invalid="ignore", over="ignore"):
-        norms = np.sqrt(np.einsum("ij,ij->i", x, x))
-    return finite & nonzero & (norms > 0) & np.isfinite(norms), norms
+        norms = np.sqrt(np.einsum("ij,ij->i", scaled, scaled))
+    return ok, scaled, norms
 
 
 @dataclass
@@ -78,12 +85,12 @@ class CenterBlock:
     def build(cls, ids: np.ndarray, matrix: np.ndarray, merge_duplicates: bool = True) -> "CenterBlock":
         order = np.argsort(ids, kind="stable")
         ids, matrix = ids[order], matrix[order]
-        ok, norms = usable_rows(matrix)
-        ids, matrix, norms = ids[ok], matrix[ok], norms[ok]
         if len(ids) and merge_duplicates:
             _, first = np.unique(matrix, axis=0, return_index=True)
             first = np.sort(first)
-            ids, matrix, norms = ids[first], matrix[first], norms[first]
+            ids, matrix = ids[first], matrix[first]
+        ok, matrix, norms = usable_rows(matrix)
+        ids, matrix, norms = ids[ok], matrix[ok], norms[ok]
         return cls(ids.astype(np.int32), np.ascontiguousarray(matrix), norms)
 
 
@@ -138,11 +145,17 @@ def nearest_in_block(
 class CenterModel:
     """A center set kept on the driver and broadcast to tasks in blocks.
 
-    Build it with :meth:`from_dataframe` (collects at most k rows after a
-    size check) or :meth:`from_arrays`.
+    Build it with :meth:`from_dataframe` (collects k rows) or :meth:`from_arrays`.
     """
 
-    def __init__(self, ids, matrix, max_block_bytes: int = DEFAULT_MAX_BLOCK_BYTES, merge_duplicates: bool = True):
+    def __init__(
+        self,
+        ids,
+        matrix,
+        max_block_bytes: int = DEFAULT_MAX_BLOCK_BYTES,
+        merge_duplicates: bool = True,
+        unfit: dict[int, list] | None = None,
+    ):
         ids = np.asarray(ids, dtype=np.int32)
         matrix = np.asarray(matrix, dtype=np.float64)
         if matrix.ndim != 2 or len(ids) != len(matrix):
@@ -150,14 +163,18 @@ class CenterModel:
         self.ids = ids
         self.matrix = matrix
         self.dim = matrix.shape[1]
-        rows_per_block = max(1, max_block_bytes // max(1, 8 * max(self.dim, 1)))
-        order = np.argsort(ids, kind="stable")
+        self.unfit = unfit or {}
+        # Equal centers are merged over all blocks, so that ties stay exact.
+        whole = CenterBlock.build(ids, matrix, merge_duplicates)
+        rows = max(1, max_block_bytes // max(1, 8 * self.dim))
         self.blocks = [
-            CenterBlock.build(
-                ids[order[i : i + rows_per_block]], matrix[order[i : i + rows_per_block]], merge_duplicates
-            )
-            for i in range(0, len(ids), rows_per_block)
-        ] or [CenterBlock.build(ids, matrix)]
+            CenterBlock(whole.ids[i : i + rows], whole.matrix[i : i + rows], whole.norms[i : i + rows])
+            for i in range(0, max(1, len(whole.ids)), rows)
+        ]
+
+    def broadcast(self, spark) -> list:
+        """One broadcast for each block; unpersist them after use."""
+        return [spark.sparkContext.broadcast(block) for block in self.blocks]
 
     @property
     def k(self) -> int:
@@ -173,17 +190,13 @@ class CenterModel:
         centers: DataFrame,
         id_col: str = "cluster_id",
         vector_col: str = "center",
-        max_centers: int = 1_000_000,
         **kw,
     ) -> "CenterModel":
-        """Collects ``(cluster_id, center)`` rows after checking their count.
+        """Collects the ``(cluster_id, center)`` rows.
 
         The model dimension is the most common center length; centers of
-        another length can never win.
+        another length can never win and are kept as they are (``unfit``).
         """
-        stats = centers.agg(F.count(F.lit(1)).alias("k")).first()
-        if stats["k"] > max_centers:
-            raise ValueError(f"{stats['k']} centers exceed the limit of {max_centers}")
         rows = centers.select(id_col, vector_col).collect()
         if not rows:
             return cls(np.zeros(0, dtype=np.int32), np.zeros((0, 0)), **kw)
@@ -191,57 +204,53 @@ class CenterModel:
         values, counts = np.unique(np.array(lengths), return_counts=True)
         dim = int(values[np.argmax(counts)])
         dim = max(dim, 0)
-        ids, mat = [], []
+        ids, mat, unfit = [], [], {}
         for r, n in zip(rows, lengths):
             ids.append(r[0])
             if n == dim:
                 mat.append([np.nan if v is None else v for v in r[1]])
             else:
                 mat.append([np.nan] * dim)
+                unfit[int(r[0])] = r[1]
         matrix = np.array(mat, dtype=np.float64).reshape(len(ids), dim)
-        return cls(np.array(ids, dtype=np.int32), matrix, **kw)
+        return cls(np.array(ids, dtype=np.int32), matrix, unfit=unfit, **kw)
 
     def to_rows(self) -> list[tuple[int, list[float]]]:
-        return [(int(i), [float(v) for v in row]) for i, row in zip(self.ids, self.matrix)]
+        return [(int(i), self.unfit.get(int(i), [float(v) for v in row])) for i, row in zip(self.ids, self.matrix)]
 
 
-def _label_batches(
-    blocks_bc, dim: int, vector_col: str, chained: bool, precision: str = "float64", exclude_col: str | None = None
-):
+def nearest_in_blocks(
+    x: np.ndarray, norms: np.ndarray, shared: list, precision: str = "float64", exclude: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Best center id and distance over a list of broadcast blocks."""
+    best_id = np.full(len(x), -1, dtype=np.int32)
+    best_d = np.full(len(x), np.inf)
+    for block in shared:
+        found, distance = nearest_in_block(x, norms, block.value, precision, exclude)
+        better = distance < best_d
+        best_id[better], best_d[better] = found[better], distance[better]
+    return best_id, best_d
+
+
+def _label_batches(shared: list, dim: int, keep: list[str], vector_col: str, precision: str, exclude_col: str | None):
     """Arrow function labelling batches against the broadcast blocks."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = blocks_bc.value
         for batch in batches:
-            n = batch.num_rows
             names = batch.schema.names
-            if chained:
-                cur_id = batch.column(names.index("cluster_id")).to_numpy(zero_copy_only=False).astype(np.int32)
-                cur_d = pc.fill_null(batch.column(names.index("distance")), np.inf).to_numpy(zero_copy_only=False)
-                cur_d = cur_d.astype(np.float64, copy=True)
-            else:
-                cur_id = np.full(n, -1, dtype=np.int32)
-                cur_d = np.full(n, np.inf)
             x, rows = vectors_to_matrix(batch.column(names.index(vector_col)), dim)
-            ok, norms = usable_rows(x) if len(rows) else (np.zeros(0, bool), np.zeros(0))
+            ok, x, norms = usable_rows(x)
             rows, x, norms = rows[ok], x[ok], norms[ok]
             exclude = None
             if exclude_col is not None:
-                ex_all = batch.column(names.index(exclude_col))
-                exclude = pc.fill_null(ex_all, -1).to_numpy(zero_copy_only=False).astype(np.int64)[rows]
-            for block in blocks:
-                bid, bd = nearest_in_block(x, norms, block, precision, exclude)
-                better = bd < cur_d[rows]
-                cur_id[rows[better]] = bid[better]
-                cur_d[rows[better]] = bd[better]
-            found = cur_id >= 0
-            dist = pa.array(np.where(found, cur_d, 0.0), mask=~found, type=pa.float64())
-            cols = [batch.column(i) for i, nm in enumerate(names) if nm not in ("cluster_id", "distance")]
-            out_names = [nm for nm in names if nm not in ("cluster_id", "distance")]
-            yield pa.RecordBatch.from_arrays(
-                cols + [pa.array(cur_id, type=pa.int32()), dist],
-                names=out_names + ["cluster_id", "distance"],
-            )
+                given = batch.column(names.index(exclude_col))
+                exclude = pc.fill_null(given, -1).to_numpy(zero_copy_only=False).astype(np.int64)[rows]
+            cluster = np.full(batch.num_rows, -1, dtype=np.int32)
+            distance = np.zeros(batch.num_rows)
+            cluster[rows], distance[rows] = nearest_in_blocks(x, norms, shared, precision, exclude)
+            columns = [batch.column(names.index(name)) for name in keep]
+            columns += [pa.array(cluster), pa.array(distance, mask=cluster < 0)]
+            yield pa.RecordBatch.from_arrays(columns, names=[*keep, "cluster_id", "distance"])
 
     return run
 
@@ -252,22 +261,23 @@ def label_points(
     vector_col: str = "vector",
     precision: str = "float64",
     exclude_col: str | None = None,
+    keep: list[str] | None = None,
 ) -> DataFrame:
-    """Adds ``cluster_id`` (INT, -1 when unusable) and ``distance`` (DOUBLE,
-    NULL when unusable) to every row, keeping all input columns.
+    """``cluster_id`` (INT, -1 when unusable) and ``distance`` (DOUBLE, NULL
+    when unusable) of every row, after the columns ``keep`` (default: all).
 
-    ``exclude_col`` names an INT column whose center id may not be chosen
-    for that row (used to find each center's nearest *other* center)."""
+    Name the columns that are needed: Spark cannot drop others by itself, as
+    they pass through Python. ``exclude_col`` names an INT column whose center
+    id may not be chosen for that row (used to find each center's nearest
+    *other* center)."""
     spark = points.sparkSession
     ship_package(spark)
     base = points.drop("cluster_id", "distance")
-    fields = [f for f in base.schema.fields]
-    out_schema = T.StructType(
-        fields + [T.StructField("cluster_id", T.IntegerType(), False), T.StructField("distance", T.DoubleType(), True)]
+    keep = base.columns if keep is None else keep
+    needed = list(dict.fromkeys([*keep, vector_col, *([exclude_col] if exclude_col else [])]))
+    schema = T.StructType(
+        [base.schema[name] for name in keep]
+        + [T.StructField("cluster_id", T.IntegerType(), False), T.StructField("distance", T.DoubleType(), True)]
     )
-    df = base
-    for i, block in enumerate(model.blocks):
-        bc = spark.sparkContext.broadcast([block])
-        kernel = _label_batches(bc, model.dim, vector_col, i > 0, precision, exclude_col)
-        df = df.mapInArrow(kernel, out_schema)
-    return df
+    kernel = _label_batches(model.broadcast(spark), model.dim, keep, vector_col, precision, exclude_col)
+    return base.select(*needed).mapInArrow(kernel, schema)

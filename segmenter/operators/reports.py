@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from segmenter.operators.kmeans import merge_partials
-from segmenter.operators.nearest import CenterModel, usable_rows, vectors_to_matrix
+from segmenter.operators.nearest import ROW_CHUNK, CenterModel, usable_rows, vectors_to_matrix
 from segmenter.session import ship_package
 
 
@@ -101,6 +101,19 @@ def members_by_rank(labelled: DataFrame, m: int, farthest: bool) -> DataFrame:
     return ranked.where(F.col("rank") <= m).select("cluster_id", "rank", "id", "vector_text", "distance")
 
 
+def score(unit: np.ndarray, own: np.ndarray, unit_sums: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Silhouettes of unit vectors in the clusters at positions ``own``."""
+    dots = unit @ unit_sums.T
+    place, n_own = np.arange(len(own)), counts[own].astype(np.float64)
+    with np.errstate(invalid="ignore", divide="ignore"):
+        a = (n_own - 1 - (dots[place, own] - np.einsum("ij,ij->i", unit, unit))) / (n_own - 1)
+        others = 1.0 - dots / counts
+        others[place, own] = np.inf
+        b = others.min(axis=1)
+        value = (b - a) / np.maximum(a, b)
+    return np.where((n_own <= 1) | ~np.isfinite(b) | (np.maximum(a, b) == 0), 0.0, value)
+
+
 def _silhouette_batches(sums_bc, dim: int):
     """Arrow function: silhouette of each member from per-cluster sums of
     unit vectors. For cosine distance the mean distance from r to a set C is
@@ -108,29 +121,15 @@ def _silhouette_batches(sums_bc, dim: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, unit_sums, counts = sums_bc.value
-        pos = {int(c): i for i, c in enumerate(ids)}
         for batch in batches:
             names = batch.schema.names
             cid = batch.column(names.index("cluster_id")).to_numpy(zero_copy_only=False).astype(np.int64)
             x, rows = vectors_to_matrix(batch.column(names.index("vector")), dim)
             s = np.zeros(batch.num_rows)
-            if len(rows):
-                ok, norms = usable_rows(x)
-                xh = x / norms[:, None]
-                own = np.array([pos[int(c)] for c in cid[rows]])
-                dots = xh @ unit_sums.T  # (m, k)
-                n_own = counts[own].astype(np.float64)
-                self_dot = np.einsum("ij,ij->i", xh, xh)
-                with np.errstate(invalid="ignore", divide="ignore"):
-                    a = (n_own - 1 - (dots[np.arange(len(own)), own] - self_dot)) / (n_own - 1)
-                    mean_other = 1.0 - dots / counts[None, :]
-                mean_other[np.arange(len(own)), own] = np.inf
-                b = mean_other.min(axis=1) if len(ids) > 1 else np.full(len(own), np.nan)
-                denom = np.maximum(a, b)
-                with np.errstate(invalid="ignore", divide="ignore"):
-                    val = (b - a) / denom
-                single = (n_own <= 1) | ~np.isfinite(b) | (denom == 0)
-                s[rows] = np.where(single, 0.0, val)
+            _, x, norms = usable_rows(x)
+            for lo in range(0, len(rows), ROW_CHUNK):
+                part = slice(lo, lo + ROW_CHUNK)
+                s[rows[part]] = score(x[part] / norms[part, None], np.searchsorted(ids, cid[rows[part]]), unit_sums, counts)
             yield pa.RecordBatch.from_arrays([pa.array(cid.astype(np.int32)), pa.array(s)], names=["cluster_id", "s"])
 
     return run
@@ -147,7 +146,7 @@ def _unit_sums(dim: int, k_max: int):
             x, rows = vectors_to_matrix(batch.column(1), dim)
             if not len(rows):
                 continue
-            _, norms = usable_rows(x)
+            _, x, norms = usable_rows(x)
             ids = cid[rows]
             counts += np.bincount(ids, minlength=k_max)
             np.add.at(sums, ids, x / norms[:, None])
@@ -177,7 +176,7 @@ def silhouette(members: DataFrame) -> DataFrame:
         )
         partials = members.mapInArrow(_unit_sums(dim, k_max), schema)
         cols = [f"u{j}" for j in range(dim)]
-        table = merge_partials(partials, ["n", *cols], members.rdd.getNumPartitions() * max(k_max, 1))
+        table = merge_partials(partials, ["n", *cols])
         counts_all = np.zeros(k_max, dtype=np.int64)
         sums_all = np.zeros((k_max, dim))
         if table.num_rows:

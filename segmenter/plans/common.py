@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from segmenter.operators.nearest import CenterModel, label_points
 from segmenter.sources.centers import load_centers
@@ -28,13 +27,17 @@ def saved_model(spark: SparkSession, data_dir: str, run_day: str = NEW_RUN) -> C
     return CenterModel.from_dataframe(load_centers(read_table(spark, data_dir, "center_lines"), run_day))
 
 
-def labelled_records(spark: SparkSession, data_dir: str, run_day: str = NEW_RUN) -> DataFrame:
-    """Records with ``cluster_id`` and ``distance`` under a saved run."""
-    return label_points(records(spark, data_dir), saved_model(spark, data_dir, run_day))
+def labelled_records(
+    spark: SparkSession, data_dir: str, run_day: str = NEW_RUN, keep: tuple[str, ...] = ("id", "vector_text", "vector")
+) -> DataFrame:
+    """The columns ``keep`` of each record with ``cluster_id`` and
+    ``distance`` under a saved run."""
+    return label_points(records(spark, data_dir), saved_model(spark, data_dir, run_day), keep=list(keep))
 
 
-def usable_labelled(spark: SparkSession, data_dir: str, run_day: str = NEW_RUN) -> DataFrame:
-    return labelled_records(spark, data_dir, run_day).where(F.col("cluster_id") >= 0)
+def point_partitions(spark: SparkSession) -> int:
+    """Partitions that training spreads its points over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,23 +23,23 @@ from segmenter.sources.sinks import assignments_text
 
 def label_with_saved_centers(spark: SparkSession, data_dir: str, run_day: str = NEW_RUN) -> DataFrame:
     """Every record with its nearest saved center (-1 / NULL if unusable)."""
-    return labelled_records(spark, data_dir, run_day).select("id", "vector_text", "cluster_id", "distance")
+    return labelled_records(spark, data_dir, run_day, keep=("id", "vector_text"))
 
 
 def export_assignment_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(cluster,id)`` text lines of the labelled records."""
-    return assignments_text(labelled_records(spark, data_dir))
+    return assignments_text(labelled_records(spark, data_dir, keep=("id",)))
 
 
 def nearest_center(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearest saved center of every daily snapshot vector."""
     snaps = snapshots(spark, data_dir)
-    return label_points(snaps, saved_model(spark, data_dir)).select("device_id", "day", "cluster_id", "distance")
+    return label_points(snaps, saved_model(spark, data_dir), keep=["device_id", "day"])
 
 
 def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per cluster of the saved model, -1 included."""
-    return reports.cluster_sizes(labelled_records(spark, data_dir))
+    return reports.cluster_sizes(labelled_records(spark, data_dir, keep=()))
 
 
 def cluster_vector_sums(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,12 +58,12 @@ def update_centers(spark: SparkSession, data_dir: str, run_day: str = OLD_RUN) -
 
 def clustering_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total and mean distance of usable records to the saved model."""
-    return reports.clustering_cost(labelled_records(spark, data_dir))
+    return reports.clustering_cost(labelled_records(spark, data_dir, keep=()))
 
 
 def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cluster: records, distinct ids, mean and max member distance."""
-    return reports.cluster_profile(labelled_records(spark, data_dir))
+    return reports.cluster_profile(labelled_records(spark, data_dir, keep=("id",)))
 
 
 def cluster_sizes_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,12 +76,12 @@ def cluster_sizes_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def closest_members_per_cluster(spark: SparkSession, data_dir: str, m: int = 5) -> DataFrame:
     """Each cluster's m records nearest its center."""
-    return reports.members_by_rank(labelled_records(spark, data_dir), m, farthest=False)
+    return reports.members_by_rank(labelled_records(spark, data_dir, keep=("id", "vector_text")), m, farthest=False)
 
 
 def outlier_members_per_cluster(spark: SparkSession, data_dir: str, m: int = 5) -> DataFrame:
     """Each cluster's m records farthest from its center."""
-    return reports.members_by_rank(labelled_records(spark, data_dir), m, farthest=True)
+    return reports.members_by_rank(labelled_records(spark, data_dir, keep=("id", "vector_text")), m, farthest=True)
 
 
 def _old_and_new_labels(spark: SparkSession, data_dir: str) -> DataFrame:

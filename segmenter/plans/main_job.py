@@ -3,7 +3,8 @@
 Reads the text export, ingests and deduplicates it, trains the cosine
 k-means model, labels every record and writes both outputs: assignments as
 Parquet (``cluster_id`` from 0) or as ``(cluster,id)`` text, and centers as
-``(n,List(...))`` text numbered from 1. Each target must not exist yet.
+``(n,List(...))`` text numbered from 1. No target may exist
+yet, which is checked before training begins.
 """
 
 from __future__ import annotations
@@ -11,11 +12,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from segmenter.operators import kmeans
 from segmenter.operators.nearest import label_points
+from segmenter.plans.common import point_partitions
+from segmenter.session import path_exists
 from segmenter.sources import sinks
 from segmenter.sources.lines import ingest_records, read_vector_text
 
@@ -51,6 +53,9 @@ def run_clustering_job(
     pass's cost, largest shift and convergence are reported through ``log``
     and, with ``history_path``, written as a table.
     """
+    for target in filter(None, (assignments_path, centers_path, history_path)):
+        if path_exists(spark, target):
+            raise FileExistsError(f"{target} already exists")
     path = input_path.format(day=day or "", batch=batch or "")
     lines = read_vector_text(spark, path)
     recs = ingest_records(lines, on_error=on_error).persist(StorageLevel.MEMORY_AND_DISK)
@@ -59,7 +64,15 @@ def run_clustering_job(
             log(f"pass {row[0]}: cost={row[1]:.6f} max_shift={row[2]:.6g} converged={row[3]}")
 
         result = kmeans.fit(
-            recs, k, max_iter=max_iter, threshold=threshold, seed=seed, on_pass=report, state_dir=state_dir
+            recs,
+            k,
+            max_iter=max_iter,
+            threshold=threshold,
+            seed=seed,
+            on_pass=report,
+            state_dir=state_dir,
+            partitions=point_partitions(spark),
+            source=path,
         )
         labelled = label_points(recs, result.model).select("id", "vector_text", "vector", "cluster_id", "distance")
         if assignments_format == "text":
@@ -72,7 +85,3 @@ def run_clustering_job(
         return JobResult(result.history, result.passes, result.model.k)
     finally:
         recs.unpersist()
-
-
-def read_assignments(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select("id", "vector_text", "cluster_id", F.col("distance"))

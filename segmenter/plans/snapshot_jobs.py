@@ -66,10 +66,11 @@ def device_vector_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def labelled_snapshots(spark: SparkSession, data_dir: str, run_day: str = NEW_RUN) -> DataFrame:
-    """``device_id, day, cluster_id`` of every snapshot under a saved run."""
-    snaps = snapshots(spark, data_dir)
-    return label_points(snaps, saved_model(spark, data_dir, run_day)).select("device_id", "day", "cluster_id")
+def labelled_snapshots(spark: SparkSession, data_dir: str, snaps: DataFrame, run_day: str = NEW_RUN) -> DataFrame:
+    """``device_id, day, cluster_id`` of the snapshots ``snaps`` under a saved
+    run. Filter them before: no filter passes through the labelling."""
+    labelled = label_points(snaps, saved_model(spark, data_dir, run_day), keep=["device_id", "day"])
+    return labelled.select("device_id", "day", "cluster_id")
 
 
 def normal_platform(col) -> F.Column:
@@ -84,7 +85,8 @@ def inactive_user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     many times (such as the placeholder) joins once per day and platform."""
     inactive = read_table(spark, data_dir, "inactive_users")
     cand = inactive.select("day", normal_platform(F.col("platform")).alias("platform"), "device_id").distinct()
-    labels = labelled_snapshots(spark, data_dir)
+    listed = snapshots(spark, data_dir).join(cand, ["device_id", "day"], "left_semi")
+    labels = labelled_snapshots(spark, data_dir, listed)
     joined = cand.join(labels, ["device_id", "day"], "left")
     seg = joined.select("day", "platform", "device_id", F.coalesce("cluster_id", F.lit(-1)).alias("cluster_id"))
     return seg.groupBy("day", "platform", "cluster_id").agg(F.count(F.lit(1)).alias("devices"))
@@ -110,7 +112,8 @@ def push_audience_list(spark: SparkSession, data_dir: str, day: str = "20240317"
     :func:`segmenter.sources.sinks.write_partition`."""
     inactive = read_table(spark, data_dir, "inactive_users")
     listed = inactive.where((F.col("day") == day) & F.col("push_enabled")).select("device_id").distinct()
-    labels = labelled_snapshots(spark, data_dir).where(F.col("day") == day).select("device_id", "cluster_id")
+    of_day = snapshots(spark, data_dir).where(F.col("day") == day)
+    labels = labelled_snapshots(spark, data_dir, of_day).select("device_id", "cluster_id")
     joined = listed.join(labels, "device_id", "left")
     return joined.select("device_id", F.coalesce("cluster_id", F.lit(-1)).cast("int").alias("cluster_id"))
 

@@ -32,10 +32,12 @@ def stream_label_vector_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_cluster_counts_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running labelled-line counts per export hour and cluster."""
+    """Running labelled-line counts per export hour and cluster. Closed hours
+    are published as partitions of ``published``, beside the running counts."""
     output, checkpoint = _paths(spark, "stream-counts")
     S.start_counts(_lines(spark, data_dir), saved_model(spark, data_dir), output, checkpoint).awaitTermination()
-    return S.latest_counts(spark, output, ["batch", "cluster_id"])
+    S.publish_closed_hours(spark, output, output.replace("/output", "/published"))
+    return S.hourly_counts(spark, output)
 
 
 def stream_line_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,11 @@ stopped query resumes without losing or repeating rows:
 
 * append-only outputs (:func:`start_dedup`, :func:`start_labelling`) use the
   file sink, whose commit log makes each micro-batch visible exactly once;
-* closed hourly counts (:func:`start_closed_counts`) are appended once per
-  hour when a watermark closes it, for files processed in landing order;
 * running counts (:func:`start_counts`, :func:`start_quality`) are stateful
   aggregations in update mode whose changed rows are written per epoch; a
   replayed epoch overwrites its own folder, and :func:`latest_counts` keeps
-  each key's row from its newest epoch.
+  each key's row from its newest epoch. :func:`publish_closed_hours` then
+  publishes the hours that no line on time can reach any more.
 
 Deduplication state is keyed by a SHA-256 digest of ``(id, vector_text)``
 rather than the text itself, so the state store holds 32 bytes per record.
@@ -58,67 +57,49 @@ def labelled_stream(lines: DataFrame, model: CenterModel) -> DataFrame:
     return label_points(recs, model).select("id", "vector_text", "cluster_id", "distance")
 
 
-def counted_lines_stream(lines: DataFrame, model: CenterModel) -> DataFrame:
-    """Per (batch, cluster) line counts; repeats count, bad lines are left
-    out and a line arriving 24 hours or more after its batch began is too
-    late. The lateness test reads only the row itself, so the result does
-    not depend on file order or micro-batch boundaries."""
+def labelled_lines(lines: DataFrame, model: CenterModel) -> DataFrame:
+    """``batch, cluster_id`` of every line that counts for its hour: repeats
+    count, bad lines are left out and a line arriving 24 hours or more after
+    its batch began is too late. The test reads only the row itself, so the
+    result does not depend on file order or micro-batch boundaries."""
     kept = L.kept_lines(lines, keep=("batch", "arrived_at"))
-    on_time = kept.where(
-        F.unix_micros("arrived_at") < (key_epoch_seconds(F.col("batch")) + 24 * 3600) * F.lit(1_000_000)
-    )
+    on_time = kept.where(F.unix_micros("arrived_at") < close_micros())
     vec = on_time.withColumn("vector", L.split_vector_text(F.col("vector_text")))
-    labelled = label_points(vec.select("batch", "vector"), model)
-    return labelled.groupBy("batch", "cluster_id").agg(F.count(F.lit(1)).alias("lines"))
+    return label_points(vec.select("batch", "vector"), model, keep=["batch"]).select("batch", "cluster_id")
 
 
-CLOSED_COUNTS_SCHEMA = "batch STRING, cluster_id INT, lines BIGINT"
+def close_micros() -> F.Column:
+    """When the hour of ``batch`` closes: a day after it begins."""
+    return (key_epoch_seconds(F.col("batch")) + 24 * 3600) * F.lit(1_000_000)
 
 
-def _close_hours(key, frames, state):
-    """Per (batch, cluster): adds a micro-batch's lines to the count and, once
-    the arrival watermark passes the hour's close, emits the count once."""
-    import datetime as dt
+#: Batch of the row that holds the latest arrival seen, among the counts.
+CLOCK = ""
 
-    import pandas as pd
 
-    if state.hasTimedOut:
-        (count,) = state.get
-        state.remove()
-        yield pd.DataFrame({"batch": [key[0]], "cluster_id": [key[1]], "lines": [count]})
-        return
-    added = sum(len(f) for f in frames)
-    count = (state.get[0] if state.exists else 0) + added
-    state.update((count,))
-    start = dt.datetime.strptime(key[0], "%Y%m%d%H").replace(tzinfo=dt.timezone.utc)
-    state.setTimeoutTimestamp(int((start.timestamp() + 24 * 3600) * 1000))
+def counted_lines_stream(lines: DataFrame, model: CenterModel) -> DataFrame:
+    """Per (batch, cluster) line counts, and in the batch :data:`CLOCK` the
+    latest arrival of any line read (``seen``, in microseconds)."""
+    counted = labelled_lines(lines, model).select("batch", "cluster_id", F.lit(1).alias("n"), F.lit(None).cast("long").alias("at"))
+    clock = lines.select(F.lit(CLOCK).alias("batch"), F.lit(-1).alias("cluster_id"), F.lit(0).alias("n"), F.unix_micros("arrived_at").alias("at"))
+    return counted.union(clock).groupBy("batch", "cluster_id").agg(F.sum("n").alias("lines"), F.max("at").alias("seen"))
 
 
-def closed_counts_stream(lines: DataFrame, model: CenterModel) -> DataFrame:
-    """Per (batch, cluster) counts emitted once, when the hour is closed.
+def hourly_counts(spark: SparkSession, output: str) -> DataFrame:
+    """The running counts written so far: ``batch, cluster_id, lines``."""
+    return latest_counts(spark, output, ["batch", "cluster_id"]).where(F.col("batch") != CLOCK).select("batch", "cluster_id", "lines")
 
-    An hour closes 24 hours after it begins, the last moment a line of it
-    can count. The clock is the arrival time: a watermark on ``arrived_at``
-    passes an hour's close once a line landing after it has been seen, and
-    the per-key state then emits its count and is dropped. Lines are counted
-    by the same row rule as :func:`counted_lines_stream`. Files must be
-    processed in landing order (the file source's default); replayed out of
-    order, use the running counts of :func:`counted_lines_stream`.
-    """
-    from pyspark.sql.streaming.state import GroupStateTimeout
 
-    kept = L.kept_lines(lines, keep=("batch", "arrived_at"))
-    close_s = key_epoch_seconds(F.col("batch")) + 24 * 3600
-    on_time = kept.where(F.unix_micros("arrived_at") < close_s * F.lit(1_000_000))
-    vec = on_time.select("batch", "arrived_at", L.split_vector_text(F.col("vector_text")).alias("vector"))
-    labelled = label_points(vec, model).select("batch", "arrived_at", "cluster_id")
-    return (
-        labelled.withWatermark("arrived_at", "0 seconds")
-        .groupBy("batch", "cluster_id")
-        .applyInPandasWithState(
-            _close_hours, CLOSED_COUNTS_SCHEMA, "lines BIGINT", "append", GroupStateTimeout.EventTimeTimeout
-        )
-    )
+def publish_closed_hours(spark: SparkSession, output: str, published: str) -> None:
+    """Writes the counts of each closed hour as a partition of ``published``.
+
+    An hour is closed once any line has been read that arrived 24 hours or
+    more after it began. Call this after each run of the query. Writing an
+    hour again replaces its partition, so a repeat changes nothing and an hour
+    whose counts still changed is put right."""
+    seen = latest_counts(spark, output, ["batch", "cluster_id"]).where(F.col("batch") == CLOCK).agg(F.max("seen")).first()[0]
+    closed = hourly_counts(spark, output).where(close_micros() <= F.lit(seen))
+    closed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(published)
 
 
 def quality_stream(lines: DataFrame) -> DataFrame:
@@ -166,13 +147,6 @@ def start_counts(
     return _update(counted_lines_stream(lines, model), output, checkpoint, available_now)
 
 
-def start_closed_counts(
-    lines: DataFrame, model: CenterModel, output: str, checkpoint: str, available_now: bool = True
-) -> StreamingQuery:
-    """Appends each closed hour's counts to the ``output`` table once."""
-    return _append(closed_counts_stream(lines, model), output, checkpoint, available_now)
-
-
 def start_quality(lines: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     return _update(quality_stream(lines), output, checkpoint, available_now)
 

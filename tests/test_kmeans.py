@@ -116,13 +116,33 @@ def test_resume_matches_uninterrupted(spark, scratch):
     assert whole.history == resumed.history
 
 
-def test_cluster_side_merge_matches_driver_merge(spark, sf001, monkeypatch):
-    pts = embedding_points(spark, sf001)
-    local = kmeans.fit(pts, 8, max_iter=3, tie_cols=("id",))
-    monkeypatch.setattr(kmeans, "MAX_DRIVER_PARTIALS", 0)
-    merged = kmeans.fit(pts, 8, max_iter=3, tie_cols=("id",))
-    assert np.allclose(local.model.matrix, merged.model.matrix, atol=1e-12)
-    assert [round(h[1], 9) for h in local.history] == [round(h[1], 9) for h in merged.history]
+def test_incomplete_pass_falls_back_and_other_settings_are_refused(spark, scratch):
+    pts = _points(spark)
+    state = os.path.join(scratch, f"state-{uuid.uuid4().hex}")
+    with pytest.raises(kmeans.TrainingStopped):
+        kmeans.fit(pts, 2, state_dir=state, stop_after=2)
+    whole = kmeans.fit(pts, 2)
+    # The newest pass as a stop in mid-write leaves it: fewer centers than it had.
+    last = f"{state}/pass-0002"
+    part = [tuple(r) for r in spark.read.parquet(last).where("cluster_id = 0").collect()]
+    spark.createDataFrame(part, kmeans.STATE_SCHEMA).write.mode("overwrite").parquet(last)
+    resumed = kmeans.fit(pts, 2, state_dir=state)
+    assert resumed.history == whole.history and np.array_equal(resumed.model.matrix, whole.model.matrix)
+    with pytest.raises(ValueError, match="holds a training"):
+        kmeans.fit(pts, 3, state_dir=state)
+
+
+def test_center_of_another_length_stays_and_training_converges(spark):
+    start = _centers(spark, [POINTS["a"], POINTS["b"], [1.0, 2.0, 3.0]])
+    res = kmeans.fit(_points(spark), 3, initial_centers=start)
+    assert res.history[-1][3] and len(res.history) == 4
+    assert res.model.to_rows()[2] == (2, [1.0, 2.0, 3.0])
+
+
+def test_first_rows_over_many_partitions(spark):
+    rows = spark.range(5000).select(F.col("id"), F.md5(F.col("id").cast("string")).alias("h")).repartition(120)
+    want = [r.id for r in rows.orderBy("h").limit(150).collect()]
+    assert [r[0] for r in kmeans.first_rows(rows, [F.col("h")], 150)] == want
 
 
 def test_blocked_centers_train_alike(spark, sf001):

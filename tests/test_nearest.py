@@ -86,3 +86,11 @@ def test_exclude_own_center(spark):
     pts = spark.createDataFrame([(i, v) for i, v in enumerate(c)], "self_id int, vector array<double>")
     got = {r.self_id: r.cluster_id for r in label_points(pts, model, exclude_col="self_id").collect()}
     assert got == {0: 1, 1: 0, 2: 1}
+
+
+def test_very_long_and_very_short_vectors_are_usable(spark):
+    pts = spark.createDataFrame([(0, [1e200, 1e200]), (1, [1e-170, 0.0]), (2, [0.0, 0.0])], "i int, vector array<double>")
+    model = CenterModel.from_arrays([0, 1], np.array([[1.0, 1.0], [5e-200, 0.0]]))
+    got = {r.i: (r.cluster_id, r.distance) for r in label_points(pts, model).collect()}
+    assert got[0][0] == 0 and got[1][0] == 1 and got[2] == (-1, None)
+    assert abs(got[0][1]) < 1e-12 and abs(got[1][1]) < 1e-12

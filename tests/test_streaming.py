@@ -1,14 +1,18 @@
 """Streaming jobs over export files landing one at a time, stopped and
 restarted part-way: the final tables equal the batch jobs."""
 
+import datetime as dt
 import os
 import shutil
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from segmenter.operators.nearest import CenterModel
 from segmenter.plans import ingest_jobs, label_jobs
 from segmenter.plans.common import saved_model
+from segmenter.sources.lines import kept_lines
 from segmenter.streaming import jobs as S
 
 
@@ -63,44 +67,41 @@ def test_quality_stream_matches_batch(spark, staged, sf001, tmp_path):
     assert got == want
 
 
-def test_counts_drop_late_lines_only(spark, staged, sf001, tmp_path):
-    model = saved_model(spark, sf001)
-    out = _run_twice(S.start_counts, spark, staged, tmp_path, model=model)
-    got = {(r.batch, r.cluster_id): r.lines for r in S.latest_counts(spark, out, ["batch", "cluster_id"]).collect()}
-    batch_counts = S.counted_lines_stream(spark.read.parquet(os.path.join(sf001, "vector_lines.parquet")), model)
-    want = {(r.batch, r.cluster_id): r.lines for r in batch_counts.collect()}
-    assert got == want
+def _landed(spark, folder, rows):
+    """One file of invented lines ``(batch, arrived_at, vector)``."""
+    data = [(f"id\t{vector}\t1", batch[:8], batch, "", dt.datetime.fromisoformat(at)) for batch, at, vector in rows]
+    spark.createDataFrame(data, S.VECTOR_LINES_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
 
 
-def test_closed_hours_emit_final_counts(spark, sf001, tmp_path):
-    """Files landing in arrival order, in two runs: every hour the watermark
-    has closed is emitted once with the same counts as the batch rule."""
-    src = spark.read.parquet(os.path.join(sf001, "vector_lines.parquet"))
-    staging = str(tmp_path / "staging")
-    ordered = src.withColumn("_hour", F.date_trunc("hour", "arrived_at"))
-    hours = sorted(r._hour for r in ordered.select("_hour").distinct().collect())
-    step = max(1, len(hours) // 8)
-    groups = [hours[i : i + step] for i in range(0, len(hours), step)]
-    landing = tmp_path / "landing"
-    landing.mkdir()
+def test_closed_hours_are_published_whole(spark, tmp_path):
+    model = CenterModel.from_arrays([0, 1], np.array([[1.0, 0.0], [0.0, 1.0]]))
+    landing, out, ckpt, published = (str(tmp_path / x) for x in ("landing", "out", "ckpt", "published"))
+
+    def run():
+        lines = S.read_line_stream(spark, landing, max_files_per_trigger=1)
+        S.start_counts(lines, model, out, ckpt).awaitTermination()
+        S.publish_closed_hours(spark, out, published)
+        final = {(r.batch, r.cluster_id): r.lines for r in S.hourly_counts(spark, out).collect()}
+        rows = spark.read.schema("cluster_id INT, lines LONG, batch STRING").parquet(published).collect()
+        return final, {(r.batch, r.cluster_id): r.lines for r in rows}
+
+    # Four files of equal arrival, the last moment that counts for hour 10.
+    for _ in range(4):
+        _landed(spark, landing, [("2024031010", "2024-03-11 09:59:59.999999", "1,0")] * 2)
+    assert run() == ({("2024031010", 0): 8}, {})
+    # 24 hours after the hour began: too late to count, and it closes the hour.
+    _landed(spark, landing, [("2024031010", "2024-03-11 10:00:00", "1,0"), ("2024031011", "2024-03-11 10:00:00", "0,1")])
+    assert run() == ({("2024031010", 0): 8, ("2024031011", 1): 1}, {("2024031010", 0): 8})
+    # A file read out of order still changes the closed hour, which is put right.
+    _landed(spark, landing, [("2024031010", "2024-03-10 10:05:00", "0,1"), ("2024031010", "2024-03-10 10:05:00", "bad")])
+    assert run()[1] == {("2024031010", 0): 8, ("2024031010", 1): 1}
+
+
+def test_counts_match_the_rule_stated_in_sql(spark, staged, sf001, tmp_path):
     model = saved_model(spark, sf001)
-    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
-    for i, group in enumerate(groups):
-        part = ordered.where(F.col("_hour").isin(group)).drop("_hour")
-        part.coalesce(1).write.parquet(f"{staging}/{i:03d}")
-        name = [f for f in os.listdir(f"{staging}/{i:03d}") if f.endswith(".parquet")][0]
-        shutil.copy(f"{staging}/{i:03d}/{name}", landing / f"{i:03d}.parquet")
-        if i in (len(groups) // 2, len(groups) - 1):
-            lines = S.read_line_stream(spark, str(landing), max_files_per_trigger=1)
-            S.start_closed_counts(lines, model, out, ckpt).awaitTermination()
-    got = {(r.batch, r.cluster_id): r.lines for r in spark.read.parquet(out).collect()}
-    want = {(r.batch, r.cluster_id): r.lines for r in S.counted_lines_stream(src, model).collect()}
-    assert got, "no hour was closed"
-    assert len(got) == len(set(got))
-    for key, n in got.items():
-        assert want[key] == n
-    closed_batches = {b for b, _ in got}
-    assert len(closed_batches) >= 0.5 * len({b for b, _ in want})
-    for key, n in want.items():
-        if key[0] in closed_batches:
-            assert got.get(key) == n
+    out = _run_twice(S.start_counts, spark, staged, tmp_path, model=model)
+    got = {r.batch: r.n for r in S.hourly_counts(spark, out).groupBy("batch").agg(F.sum("lines").alias("n")).collect()}
+    lines = spark.read.parquet(os.path.join(sf001, "vector_lines.parquet"))
+    on_time = lines.where("arrived_at < to_timestamp(batch, 'yyyyMMddHH') + INTERVAL 24 HOURS")
+    want = {r.batch: r["count"] for r in kept_lines(on_time, keep=("batch",)).groupBy("batch").count().collect()}
+    assert got == want
