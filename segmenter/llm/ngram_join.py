@@ -11,9 +11,9 @@ threshold. The join is exact:
    first. Similar texts share an n-gram in the first part of that order, which
    gives groups of texts outside which no link can lead.
 3. The sets of each group meet in a trie (:mod:`segmenter.llm.ngram_trie`).
-   Large groups are cut into chunks of bounded size. Each chunk also holds the
-   group's first text, which connects most of a large group of near copies;
-   what stays unconnected is then held against the other chunks too.
+   Groups above a task's share of all sets are cut into chunks. Each chunk also
+   holds the group's first text, which connects most of a large group of near
+   copies; what stays unconnected is then held against the other chunks too.
 """
 
 from __future__ import annotations
@@ -27,12 +27,12 @@ from pyspark.sql import functions as F
 
 from segmenter.llm import exchange
 from segmenter.llm.components import components
-from segmenter.llm.ngram_trie import group_links
+from segmenter.llm.ngram_trie import beginning, group_links
 from segmenter.llm.scratch import written
 from segmenter.llm.textscan import mix, shingles, slices, split_words
 from segmenter.session import ship_package
 
-#: Bytes of n-gram keys that one chunk of a group holds on average.
+#: Most bytes of n-gram keys that one chunk of a group holds on average.
 CHUNK_BYTES = 16 << 20
 TOKENS, SIZES = 0, 1
 
@@ -141,8 +141,7 @@ def _prefixes(percent: int, buckets: int):
         keys, ids, held = [], [], 0
         for batch in batches:
             for doc_id, size, data in zip(*(batch.column(i).to_pylist() for i in range(3))):
-                own = np.frombuffer(data, dtype=np.uint64)
-                own = own[: len(own) + percent * size // -100 + 1]
+                own = beginning(np.frombuffer(data, dtype=np.uint64), size, percent)
                 keys.append(own)
                 ids.append(np.full(len(own), doc_id, dtype=np.int64))
                 held += len(own)
@@ -228,7 +227,10 @@ def similar_components(texts: DataFrame, id_col: str, text_col: str, size: int =
     groups = components(prefixes.mapInArrow(_meetings, "a LONG, b LONG"))
 
     weights = possible.select("id", F.length("keys").alias("bytes")).join(groups, "id")
-    chunks = weights.groupBy("component_id").agg(F.ceil(F.sum("bytes") / CHUNK_BYTES).cast("int").alias("chunks"))
+    weights = written(weights.groupBy("component_id").agg(F.sum("bytes").alias("bytes")), "ngram-groups")
+    total = weights.agg(F.sum("bytes")).first()[0] or 1
+    share = min(CHUNK_BYTES, total / int(spark.conf.get("spark.sql.shuffle.partitions")))
+    chunks = weights.select("component_id", F.ceil(F.col("bytes") / share).cast("int").alias("chunks"))
     members = groups.join(chunks, "component_id").join(possible, "id")
     members = members.withColumn("own", F.pmod(F.xxhash64("id"), F.col("chunks")).cast("int"))
     every = F.sequence(F.lit(0), F.col("chunks") - 1)
@@ -243,7 +245,7 @@ def similar_components(texts: DataFrame, id_col: str, text_col: str, size: int =
     large = members.where("chunks > 1")
     reached = final.withColumnRenamed("component_id", "near")
     apart = large.join(reached, "id", "left").where("coalesce(near, id) <> component_id").drop("near")
-    parts = apart.groupBy("component_id").agg(F.ceil(F.sum(F.length("keys")) / CHUNK_BYTES).cast("int").alias("parts"))
+    parts = apart.groupBy("component_id").agg(F.ceil(F.sum(F.length("keys")) / share).cast("int").alias("parts"))
     parts = written(parts, "ngram-parts")
     if not parts.isEmpty():
         stored = apart.join(parts, "component_id").withColumns(
