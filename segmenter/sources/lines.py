@@ -69,7 +69,8 @@ def field_count(fields: Column) -> Column:
 def parse_tag(tag_text: Column) -> Column:
     """The tag as INT, or NULL when it is not a 32-bit integer."""
     src, dst = _unicode_digit_table()
-    ascii_tag = F.translate(tag_text, src, dst)
+    # Nearly all tags are ASCII and need no look-up of their digits.
+    ascii_tag = F.when(tag_text.rlike(r"^[\x00-\x7F]*+\z"), tag_text).otherwise(F.translate(tag_text, src, dst))
     return F.when(ascii_tag.rlike(ASCII_INTEGER), ascii_tag.try_cast("int"))
 
 

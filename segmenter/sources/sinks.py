@@ -43,7 +43,7 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
-def write_partition(df: DataFrame, path: str, partition_col: str) -> None:
+def write_partition(df: DataFrame, path: str, *partition_cols: str) -> None:
     """Replaces only the partitions present in ``df``; others stay untouched.
 
     Uses dynamic partition overwrite for this write alone, so a rerun of the
@@ -52,7 +52,7 @@ def write_partition(df: DataFrame, path: str, partition_col: str) -> None:
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
+        .partitionBy(*partition_cols)
         .parquet(path)
     )
 

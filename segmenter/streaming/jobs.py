@@ -111,8 +111,9 @@ def quality_stream(lines: DataFrame) -> DataFrame:
     return classified.groupBy("batch").agg(*counts)
 
 
-def _append(df: DataFrame, output: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+def _append(df: DataFrame, output: str, checkpoint: str, available_now: bool, partition_by: tuple[str, ...] = ()) -> StreamingQuery:
     writer = df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    writer = writer.partitionBy(*partition_by) if partition_by else writer
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start(output)
 
@@ -141,6 +142,17 @@ def start_labelling(
     return _append(labelled_stream(lines, model), output, checkpoint, available_now)
 
 
+def start_export_ingest(files: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Writes the distinct records of each export hour as text files land
+    (see :func:`segmenter.sources.exports.stream_export_files`), by day and
+    batch. The columns and final rows equal those of the batch ingest."""
+    recs = L.kept_lines(files, keep=("day", "batch"))
+    hour = F.struct("day", "batch", "id", "vector_text")
+    recs = recs.withColumn("_key", F.sha2(F.to_json(hour), 256)).dropDuplicates(["_key"]).drop("_key")
+    recs = recs.withColumn("vector", L.split_vector_text(F.col("vector_text")))
+    return _append(recs, output, checkpoint, available_now, partition_by=("day", "batch"))
+
+
 def start_counts(
     lines: DataFrame, model: CenterModel, output: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
