@@ -204,3 +204,16 @@ def test_source_mix_meets_its_targets(spark):
         assert row.taken == pytest.approx(row.target, abs=0.01 * row.target + 2)
     assert mix.documents.where("taken > 3 * size").count() == 0
     assert source_mixing.mix_sources(spark.createDataFrame([], "id LONG, source STRING, size INT")).documents.count() == 0
+
+
+def test_small_sources_of_a_large_mix_meet_their_targets(spark):
+    rows = [(i, f"s{i % 20:02}", 2_500_000) for i in range(2000)]
+    rows += [(10_000 + i, "y", 100) for i in range(400)] + [(20_000 + i, "z", 100) for i in range(100)]
+    mix = source_mixing.mix_sources(spark.createDataFrame(rows, "id LONG, source STRING, size INT"))
+    found = {r.source: r for r in mix.documents.groupBy("source").agg(F.first("target").alias("target"), F.sum("taken").alias("taken")).collect()}
+    assert sum(r.target for r in found.values()) == pytest.approx(2000 * 2_500_000 + 50_000)
+    assert found["y"].taken == 120_000 and found["z"].taken == 30_000
+    for row in found.values():
+        assert row.taken == pytest.approx(row.target, abs=1)
+    assert mix.documents.where("taken > 3 * size").count() == 0
+    assert mix.schedule.count() > 130_000
