@@ -2,15 +2,15 @@
 expressions.
 
 E-mail and IP addresses, card and phone numbers are found by pattern and
-checked. The corpus then tells which words next to them give them away: a word
-that occurs almost only with one such value says as much as the value itself.
+checked. The corpus then tells which words in the same texts give them away: a
+word that occurs almost only with one such value says as much as the value itself.
 With p from document counts, a word t reveals a value e to the degree
 PMI(t, e) / IC(e) = log(p(t, e) / (p(t) p(e))) / -log p(e), which is 1 where t
 never occurs without e."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from segmenter.llm.scratch import written
@@ -39,8 +39,7 @@ SEARCHES = {
     ),
     "phone": (PHONE, "contains(text, '+')", f"length({DIGITS}) BETWEEN 9 AND 15"),
 }
-#: Characters on either side of a value in which words count as next to it.
-CONTEXT = 40
+LETTERS, OTHERS = r"\p{L}+", r"[^\p{L}]+"
 
 
 def matches(text: str, pattern: str, check: str = "true") -> str:
@@ -72,53 +71,62 @@ def base_spans() -> Column:
     return F.expr(f"sort_array(concat({', '.join(found)}))")
 
 
-def context_terms() -> Column:
-    """Words wholly within :data:`CONTEXT` characters of each value of
-    ``base``: ``(entity, term, start, end)``, starting at code point 0."""
-    letters = r"\p{L}+"
-    sides = []
-    for at, length, keep in (
-        (f"greatest(0, b.start - {CONTEXT})", f"least({CONTEXT}, b.start)", "m.start > 0 OR s.at = 0"),
-        ("b.end", f"{CONTEXT}", f"m.end < {CONTEXT}"),
-    ):
-        window = f"named_struct('at', {at}, 'part', substring(text, {at} + 1, {length}))"
-        sides.append(
-            f"flatten(transform(array({window}), s -> transform(filter({matches('s.part', letters)}, m -> {keep}),"
-            " m -> named_struct('entity', b.hit, 'term', lower(m.hit), 'start', s.at + m.start, 'end', s.at + m.end))))"
-        )
-    return F.expr(f"flatten(transform(base, b -> concat({', '.join(sides)})))")
+def distinct_words(text: str) -> Column:
+    """The words of a text column in lower case, each once. Words are cut out
+    first, as lower case can add marks that are no letters."""
+    return F.array_distinct(F.transform(F.array_distinct(F.split(text, OTHERS)), F.lower))
+
+
+def word_positions(texts: DataFrame) -> DataFrame:
+    """``(row, term, start, end)`` for each word of ``texts (row, text)``."""
+    gaps = F.transform(F.split("text", LETTERS, -1), F.length)
+    words = F.regexp_extract_all("text", F.lit(LETTERS), F.lit(0))
+    parts = texts.select("row", F.posexplode(F.arrays_zip(gaps.alias("gap"), words.alias("hit"))).alias("at", "part"))
+    so_far = Window.partitionBy("row").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    end = F.sum(F.col("part.gap") + F.coalesce(F.length("part.hit"), F.lit(0))).over(so_far).cast("int")
+    ends = parts.select("row", F.col("part.hit").alias("hit"), end.alias("end")).where("hit IS NOT NULL")
+    return ends.select("row", F.lower("hit").alias("term"), (F.col("end") - F.length("hit")).alias("start"), "end")
 
 
 def find(texts: DataFrame, support: int = 3, disclosure: float = 0.9) -> DataFrame:
     """``(id, base, spans)`` for every row of ``texts (id, text)``.
 
     ``base`` is as :func:`base_spans` gives it; ``spans`` adds, as rank 4,
-    words next to a value that occur with it in at least ``support`` texts and
-    reveal it to the degree ``disclosure``. Words inside a value are left out.
-    Null and empty texts have no spans; repeated rows count as texts of their
-    own and each keep a row."""
+    every occurrence of the words that are in at least ``support`` texts with
+    one of the text's values and reveal it to the degree ``disclosure``. Words
+    inside a value are left out. Null and empty texts have no spans; repeated
+    rows count as texts of their own and each keep a row."""
     texts = texts.select("id", F.coalesce("text", F.lit("")).alias("text"))
-    found = texts.withColumn("base", base_spans())
-    found = found.withColumn("near", F.when(F.size("base") > 0, context_terms()))
-    found = written(found.select("id", "base", "near", F.uuid().alias("row")), "personal-data")
-
-    near = found.select("row", F.explode("near").alias("n"), "base").select("row", "n.*", "base")
-    near = near.where("NOT exists(base, b -> b.start < end AND start < b.end)").drop("base")
-    together = near.groupBy("entity", "term").agg(F.count_distinct("row").alias("both")).where(F.col("both") >= support)
-    entities = found.select(F.explode(F.array_distinct(F.transform("base", lambda b: b["hit"]))).alias("entity"))
-    entities = entities.groupBy("entity").agg(F.count("*").alias("with_entity"))
-    words = texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term"))
-    words = words.groupBy("term").agg(F.count("*").alias("with_term"))
+    found = texts.withColumn("base", base_spans()).withColumn("text", F.when(F.size("base") > 0, F.col("text")))
+    found = written(found.select("id", "base", "text", F.uuid().alias("row")), "personal-data")
     total = F.lit(float(max(2, found.count())))
-    information = F.log(total / F.col("with_entity"))
+
+    # Values in fewer texts than support have no word to look for.
+    holds = found.select("row", F.explode(F.array_distinct(F.transform("base", lambda b: b["hit"]))).alias("entity"))
+    entities = holds.groupBy("entity").agg(F.count("*").alias("with_entity"))
+    holds = holds.join(entities.where((F.col("with_entity") >= support) & (F.col("with_entity") < total)), "entity")
+    words = texts.select(F.explode(distinct_words("text")).alias("term")).where("term <> ''")
+    words = words.groupBy("term").agg(F.count("*").alias("with_term")).where(F.col("with_term") >= support)
+
+    def possible(with_entity: str) -> Column:
+        """Whether a word could reveal a value if it were in as many of the
+        value's texts as the two counts allow."""
+        return F.log(total / F.greatest("with_term", with_entity)) >= disclosure * F.log(total / F.col(with_entity)) - 1e-9
+
+    # The most frequent value of a text lets the most words pass.
+    most = holds.groupBy("row").agg(F.max("with_entity").alias("most"))
+    near = found.join(most, "row").select("row", "most", F.explode(distinct_words("text")).alias("term"))
+    near = near.join(words, "term").where(possible("most")).join(holds, "row").where(possible("with_entity"))
+    near = written(near.select("row", "entity", "term", "with_entity", "with_term"), "personal-data-words")
+    telling = near.groupBy("entity", "term", "with_entity", "with_term").agg(F.count("*").alias("both")).where(F.col("both") >= support)
     mutual = F.log(total * F.col("both") / (F.col("with_term") * F.col("with_entity")))
-    telling = together.join(entities, "entity").join(words, "term")
-    telling = telling.where((information > 0) & (mutual >= disclosure * information)).select("entity", "term")
+    telling = telling.where(mutual >= disclosure * F.log(total / F.col("with_entity"))).select("entity", "term")
+    telling = near.join(telling, ["entity", "term"]).select("row", "term").distinct()
 
-    terms = near.join(telling, ["entity", "term"]).groupBy("row").agg(
-        F.collect_set(F.struct("start", F.lit(4).alias("rank"), "end", F.col("term").alias("hit"))).alias("terms")
-    )
-    spans = F.when(F.col("terms").isNull(), F.col("base")).otherwise(F.sort_array(F.concat("base", "terms")))
+    placed = word_positions(found.join(telling.select("row").distinct(), "row")).join(telling, ["row", "term"])
+    terms = placed.groupBy("row").agg(F.collect_list(F.struct("start", F.lit(4).alias("rank"), "end", F.col("term").alias("hit"))).alias("terms"))
+    outside = F.expr("filter(terms, t -> NOT exists(base, b -> b.start < t.end AND t.start < b.end))")
+    spans = F.when(F.col("terms").isNull(), F.col("base")).otherwise(F.sort_array(F.concat("base", outside)))
     return found.join(terms, "row", "left").select("id", "base", spans.alias("spans"))
 
 

@@ -187,6 +187,20 @@ def test_revealing_words_are_removed(spark):
     assert clean[12] == "text 2 of the end"
 
 
+def test_revealing_words_are_removed_anywhere_in_the_text(spark):
+    # Made-up names and addresses. The name is near the address in 3 of 10 texts.
+    far = "and so on " * 20
+    rows = [(i, f"İnci {'' if i < 3 else far}bob@example.org {far}by İNCI, inci") for i in range(10)]
+    rows += [(10 + i, f"{far}by {i}") for i in range(990)] + [(2000, "jo@example.org wrote a rareword")]
+    frame = spark.createDataFrame(rows, "id LONG, text STRING")
+    found = personal_data.find(frame).join(frame, "id").where("id < 11 OR id = 2000")
+    clean = {r.id: r.text for r in found.select("id", personal_data.sanitised("text", "spans").alias("text")).collect()}
+    assert clean[0] == f" <email> {far}by , "
+    assert clean[9] == f" {far}<email> {far}by , "
+    assert clean[10] == f"{far}by 0"
+    assert clean[2000] == "<email> wrote a rareword"
+
+
 def test_source_mix_meets_its_targets(spark):
     rows = [(i, f"s{i % 4}" if i % 4 else None, 1 + i % 97) for i in range(4000)]
     rows += [(5000, "s9", 30), (5001, "t", 0), (5002, "t", None)]
