@@ -20,6 +20,8 @@ BUCKETS = 1 << 16
 ORDERS = (2, 3)
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype=np.uint64)
 UNDETERMINED = "und"
+#: Steps in which the part of a language's rows to learn from is set.
+HASHES = 1 << 40
 
 
 def characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -86,9 +88,21 @@ class LanguageModel:
     prior: np.ndarray
 
 
+def equal_shares(sizes: dict[str, int], max_rows: int) -> dict[str, float]:
+    """The part of each language's rows to learn from. Languages share
+    ``max_rows`` equally; what small ones leave goes to the others."""
+    rates, left = {}, max_rows
+    for done, name in enumerate(sorted(sizes, key=lambda x: (sizes[x], x))):
+        rows = min(sizes[name], left / (len(sizes) - done))
+        rates[name] = rows / sizes[name]
+        left -= rows
+    return rates
+
+
 def fit(texts: DataFrame, text_col: str, lang_col: str, max_rows: int = 50_000, smoothing: float = 0.5) -> LanguageModel:
     """Learns from about ``max_rows`` of the rows that have a text and a
-    language, chosen by the hash of their text."""
+    language, chosen by the hash of their text. Each language has an equal
+    share, so that rare ones are learned from all their rows."""
     spark: SparkSession = texts.sparkSession
     ship_package(spark)
     known = texts.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
@@ -97,8 +111,11 @@ def fit(texts: DataFrame, text_col: str, lang_col: str, max_rows: int = 50_000,
     if not languages:
         return LanguageModel([], np.zeros((BUCKETS, 0), dtype=np.float32), np.zeros(0))
     total = sum(sizes.values())
-    share = int(min(1.0, max_rows / total) * (1 << 20))
-    chosen = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share) if share < 1 << 20 else known
+    limits = [F.lit(x) for name, rate in equal_shares(sizes, max_rows).items() if rate < 1 for x in (name, int(rate * HASHES))]
+    chosen = known
+    if limits:
+        limit = F.coalesce(F.create_map(*limits)[F.col("lang")], F.lit(HASHES))
+        chosen = known.where(F.pmod(F.xxhash64("text"), F.lit(HASHES)) < limit)
     cells = chosen.mapInArrow(_counts(languages), "cell LONG, n LONG").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.full(len(languages) * BUCKETS, smoothing)
     counts[cells.column("cell").to_numpy()] += cells.column("n").to_numpy()

@@ -27,6 +27,21 @@ def test_language_of_held_out_texts(spark, sf001):
     assert odd.select(language.identify(F.col("text"), empty, spark)["lang"]).distinct().collect() == [("und",)]
 
 
+def test_rare_languages_are_learned_from_all_their_rows(spark):
+    rng = random.Random(3)
+
+    def text(letters):
+        return " ".join("".join(rng.choice(letters) for _ in range(5)) for _ in range(40))
+
+    # Made-up languages, told apart by their letters.
+    kinds = {"xa": ("abcdef", 3000), "xb": ("defghi", 3000), "xc": ("abcdgh", 12)}
+    rows = [(text(letters), lang) for lang, (letters, n) in kinds.items() for _ in range(n)]
+    model = language.fit(spark.createDataFrame(rows, "text STRING, lang STRING"), "text", "lang", max_rows=300)
+    new = spark.createDataFrame([(text(letters), lang) for lang, (letters, _) in kinds.items() for _ in range(20)], "text STRING, lang STRING")
+    assert new.where(language.identify(F.col("text"), model, spark)["lang"] != F.col("lang")).count() == 0
+    assert language.equal_shares({"a": 10, "b": 1000, "c": 400}, 210) == {"a": 1.0, "b": 0.1, "c": 0.25}
+
+
 def test_pieces_round_trip_and_repeat(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     rng = random.Random(2)
