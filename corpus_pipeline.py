@@ -18,10 +18,30 @@ from segmenter.llm.ngram_join import similar_components
 from segmenter.llm.scratch import written
 
 
+def with_own_ids(docs: DataFrame) -> DataFrame:
+    """Gives documents without an id a new one, and also those that share
+    their id with another text. Equal rows keep the id that they have."""
+    digest = F.xxhash64("text")
+    ids = docs.groupBy("doc_id").agg(F.min(digest).alias("_first"), F.max(digest).alias("_last"))
+    clash = F.col("doc_id").isNotNull() & (F.col("_first") != F.col("_last"))
+    found = ids.agg(F.min("doc_id"), F.max("doc_id"), F.count_if(F.col("doc_id").isNull()), F.count_if(clash)).first()
+    low, high, missing, clashes = found
+    if not missing and not clashes:
+        return docs
+    # New ids follow the largest one, or go down from the smallest if that is too near the end of the range.
+    number = F.monotonically_increasing_id()
+    new = F.lit((high or 0) + 1) + number if (high or 0) < 1 << 62 else F.lit(low - 1) - number
+    own = docs.join(ids.where(clash).select("doc_id", "_first"), "doc_id", "left")
+    kept = F.col("doc_id").isNotNull() & (F.col("_first").isNull() | (F.col("_first") == digest))
+    return own.withColumn("_new", new).withColumn("doc_id", F.when(kept, F.col("doc_id")).otherwise(F.col("_new"))).select(*docs.columns)
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents without a recognisable language (no text, or no letter
     in it) and sets ``lang`` of the others. Learns from the given ``lang``; if
-    no document has one, none can be told and all with a letter stay."""
+    no document has one, none can be told and all with a letter stay. Later
+    stages tell documents by their id, so each text gets one of its own here."""
+    docs = with_own_ids(docs)
     model = language.fit(docs, "text", "lang")
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -31,10 +51,13 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group that links of
-    similarity 0.75 or more over five-word shingles connect."""
+    similarity 0.75 or more over five-word shingles connect, and one row of
+    each document that is repeated."""
     groups = similar_components(docs, "doc_id", "text", size=5, percent=75)
     copies = groups.where("component_id <> id").select(F.col("id").alias("doc_id"))
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    repeated = docs.groupBy("doc_id").count().where("doc_id IS NOT NULL AND count > 1")
+    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id"])
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
