@@ -7,10 +7,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmenter.llm import language, personal_data, piece_sampling, pivot_search, quality_rules, repeat_removal, source_mixing, toxicity, warc
+from segmenter.llm import language, lexical_search, personal_data, piece_sampling, pivot_search, quality_rules, repeat_removal, source_mixing
+from segmenter.llm import toxicity, warc, whitening
+from segmenter.llm.line_store import LineStore
 from segmenter.llm.ngram_join import similar_components
 from segmenter.llm.scratch import new_path
 
+#: Rounding down would turn a component that is not finite into a number.
+FINITE = "forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('inf'))"
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -115,9 +120,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth vector, the 20 others with the largest inner
     products, over components in steps of 1/64."""
     steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64).cast("double"))
-    # Rounding down would turn a component that is not finite into a number.
-    whole = F.expr("forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('inf'))")
-    vectors = table(spark, data_dir, "embeddings").where(whole).select(F.col("vec_id").alias("id"), steps.alias("vector"))
+    vectors = table(spark, data_dir, "embeddings").where(FINITE).select(F.col("vec_id").alias("id"), steps.alias("vector"))
     found = pivot_search.largest_products(vectors, vectors.where(F.col("id") % 20 == 0), k=20)
     return found.withColumnRenamed("id", "vec_id")
 
@@ -133,3 +136,34 @@ def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of every document without the lines that a document with a
+    smaller id has too. Documents reach the store in two loads, by id."""
+    docs = table(spark, data_dir, "documents").select(F.col("doc_id").alias("id"), "text")
+    low, high = docs.agg(F.min("id"), F.max("id")).first()
+    store = LineStore(spark, new_path(spark, "lines"))
+    if low is not None:
+        middle = low + (high - low) // 2
+        store.add(docs.where(F.col("id") <= middle))
+        store.add(docs.where(F.col("id") > middle))
+    return store.deduplicated(docs).select(
+        F.col("id").alias("doc_id"), "n_lines", F.size("dropped").cast("long").alias("n_dropped"), F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that score highest for the words of each benchmark item."""
+    docs = table(spark, data_dir, "documents").select(F.col("doc_id").alias("id"), "text")
+    items = table(spark, data_dir, "benchmark").select(F.col("item_id").alias("id"), "text")
+    found = lexical_search.search(docs, items, k=50)
+    return found.select(F.col("query_id").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector along the 16 main directions of all distinct vectors, over
+    components in steps of 1/64, moved to be positive."""
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64).cast("long") + 1_000_000)
+    vectors = table(spark, data_dir, "embeddings").where(FINITE).select(F.col("vec_id").alias("id"), steps.alias("x"))
+    return whitening.whiten(vectors, k=16).withColumnRenamed("id", "vec_id")
