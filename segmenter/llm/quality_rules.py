@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 #: ASCII white space, which ends words.
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
+#: Times that each rule runs over the sample; the fastest counts.
+RUNS = 3
 
 
 @dataclass(frozen=True)
@@ -48,40 +50,40 @@ def measured(texts: DataFrame, text_col: str = "text") -> DataFrame:
     at least twice in the text."""
     frame = texts.withColumn("text", F.coalesce(F.col(text_col), F.lit("")))
     frame = frame.withColumn("words", F.array_remove(F.split("text", SPACE), ""))
-    frame = frame.withColumn("lines", F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")))
+    frame = frame.withColumn("_lines", F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")))
     frame = frame.withColumns(
         {
             "n_words": F.size("words").cast("long"),
             "word_chars": F.length(F.array_join("words", "")).cast("long"),
             "n_symbols": F.length(F.regexp_replace("text", f"[^{SYMBOLS}]+", "")).cast("long"),
-            "n_lines": F.size("lines").cast("long"),
-            "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
-            "windows": F.expr(
+            "n_lines": F.size("_lines").cast("long"),
+            "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
+            "_windows": F.expr(
                 "CASE WHEN size(words) > 2 THEN transform(sequence(0, size(words) - 3),"
                 " i -> xxhash64(words[i], words[i + 1], words[i + 2])) ELSE array() END"
             ),
         }
     )
-    # Only texts with an equal pair of windows need their positions.
+    # Only texts with an equal pair of _windows need their positions.
     frame = frame.withColumn(
-        "ranked",
+        "_ranked",
         F.expr(
-            "CASE WHEN size(array_distinct(windows)) < size(windows)"
-            " THEN sort_array(transform(windows, (h, i) -> struct(h AS h, i AS i))) END"
+            "CASE WHEN size(array_distinct(_windows)) < size(_windows)"
+            " THEN sort_array(transform(_windows, (h, i) -> struct(h AS h, i AS i))) END"
         ),
     )
     frame = frame.withColumn(
-        "repeated",
+        "_repeated",
         F.expr(
-            "sort_array(transform(filter(ranked, (w, i) -> (i > 0 AND ranked[i - 1].h = w.h)"
-            " OR (i < size(ranked) - 1 AND ranked[i + 1].h = w.h)), w -> w.i))"
+            "sort_array(transform(filter(_ranked, (w, i) -> (i > 0 AND _ranked[i - 1].h = w.h)"
+            " OR (i < size(_ranked) - 1 AND _ranked[i + 1].h = w.h)), w -> w.i))"
         ),
     )
     covered = (
-        "coalesce(aggregate(transform(repeated, (p, i) -> CASE WHEN i < size(repeated) - 1"
-        " THEN least(3, repeated[i + 1] - p) ELSE 3 END), 0L, (a, n) -> a + n), 0L)"
+        "coalesce(aggregate(transform(_repeated, (p, i) -> CASE WHEN i < size(_repeated) - 1"
+        " THEN least(3, _repeated[i + 1] - p) ELSE 3 END), 0L, (a, n) -> a + n), 0L)"
     )
-    return frame.withColumn("n_repeat_words", F.expr(covered)).drop("lines", "windows", "ranked", "repeated")
+    return frame.withColumn("n_repeat_words", F.expr(covered)).drop("_lines", "_windows", "_ranked", "_repeated")
 
 
 def cascade(texts: DataFrame, rules: tuple[Rule, ...] = RULES, text_col: str = "text", sample_rows: int = 2000) -> list[Rule]:
@@ -90,18 +92,23 @@ def cascade(texts: DataFrame, rules: tuple[Rule, ...] = RULES, text_col: str = "
     rows = texts.count()
     if not rows:
         return list(rules)
-    sample = texts.select(text_col).sample(min(1.0, sample_rows / rows), seed=11).coalesce(2)
-    sample = measured(sample, text_col).persist()
+    # All tasks draw the sample; then it is brought together.
+    sample = texts.select(text_col).sample(min(1.0, sample_rows / rows), seed=11).repartition(2).persist()
     try:
         sample.count()
 
         def timed(condition: str) -> tuple[int, float]:
-            began = time.perf_counter()
-            rejected = sample.where(condition).count()
-            return rejected, time.perf_counter() - began
-
-        timed("n_words < 0")
-        idle = min(timed("n_words < 0")[1] for _ in range(2))
+            """Texts rejected, and the least time of some runs. Spark drops
+            the measures that a condition does not use, so each rule pays for
+            its own."""
+            found, seconds = measured(sample, text_col).where(condition), []
+            for _ in range(RUNS):
+                began = time.perf_counter()
+                rejected = found.count()
+                seconds.append(time.perf_counter() - began)
+            return rejected, min(seconds)
+
+        idle = timed(f"isnull({text_col})")[1]
         worth = {}
         for rule in rules:
             rejected, seconds = timed(rule.rejects)
