@@ -60,6 +60,13 @@ def opened(path: str):
     return fs.FileSystem.from_uri(path if "://" in path or path.startswith("/") else path.replace("file:", "file://", 1))
 
 
+#: Columns whose values are written as URIs in angle brackets, and their prefix.
+URI_COLUMNS = ("record_id", "refers_to")
+URN = "urn:record:"
+#: Profile of a revisit whose payload equals that of the record it refers to.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+
+
 def clean(value: str) -> str:
     """A header value stays on one line."""
     return value.replace("\r", "%0D").replace("\n", "%0A")
@@ -83,7 +90,12 @@ def record(row: dict, level: int) -> bytes:
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {row['payload_bytes']}\r\n\r\n".encode()
     body = b"" if row["record_type"] == "revisit" else payload
     lines = ["WARC/1.1", "Content-Type: application/http; msgtype=response", "WARC-Date: 1970-01-01T00:00:00Z"]
-    lines += [f"{header}: {clean(row[name])}" for name, header in HEADER_COLUMNS.items() if row[name] is not None]
+    for name, header in HEADER_COLUMNS.items():
+        if row[name] is not None:
+            value = clean(row[name])
+            lines.append(f"{header}: {f'<{URN}{value}>' if name in URI_COLUMNS else value}")
+    if row["record_type"] == "revisit":
+        lines.append(f"WARC-Profile: {SAME_PAYLOAD}")
     lines.append(f"Content-Length: {len(http) + len(body)}")
     return member("\r\n".join(lines).encode() + b"\r\n\r\n" + http, body, level)
 
@@ -204,6 +216,8 @@ def parsed(head: bytes) -> tuple[dict, int, int] | None:
     lines = head[:end].decode("utf-8", "replace").split("\r\n")[1:]
     values = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
     row = {column: values.get(header.lower()) for column, header in HEADER_COLUMNS.items()}
+    for name in URI_COLUMNS:
+        row[name] = row[name] and row[name].removeprefix(f"<{URN}").removesuffix(">" if row[name].startswith(f"<{URN}") else "")
     length, start = int(values.get("content-length", 0)), end + 4
     row["payload_bytes"], begin = length, start
     if values.get("content-type", "").startswith("application/http"):
@@ -290,13 +304,13 @@ def archive_records(pages: DataFrame, least: int = 100) -> DataFrame:
     Of pages with equal payloads of at least ``least`` bytes, the one with the
     smallest id is a response and the others revisit it; smaller payloads are
     all responses. Null html is an empty payload. Only ids and digests are
-    grouped, never payloads; ids are taken to be unique."""
+    grouped, never payloads. A page that is repeated gives as many records."""
     from pyspark.sql import functions as F
 
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     own = pages.select("id", F.sha2(payload, 256).alias("digest"), F.octet_length(payload).alias("bytes")).where(F.col("bytes") >= least)
     firsts = own.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    revisits = own.join(firsts, "digest").where("id > first").select("id", "first")
+    revisits = own.join(firsts, "digest").where("id > first").select("id", "first").distinct()
     full = pages.select("id", "url", payload.alias("payload")).join(revisits, "id", "left")
     return full.select(
         F.col("id").cast("string").alias("record_id"),
