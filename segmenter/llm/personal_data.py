@@ -39,6 +39,8 @@ SEARCHES = {
     ),
     "phone": (PHONE, "contains(text, '+')", f"length({DIGITS}) BETWEEN 9 AND 15"),
 }
+#: Matches whose positions are added up at once.
+CHUNK = 256
 LETTERS, OTHERS = r"\p{L}+", r"[^\p{L}]+"
 
 
@@ -46,17 +48,27 @@ def matches(text: str, pattern: str, check: str = "true") -> str:
     """SQL for the matches of ``pattern`` in ``text`` that pass ``check`` (of
     ``hit``), left to right: an array of ``(start, end, hit)`` in code points.
 
-    Positions add up from the pieces between the matches."""
+    Positions add up from the pieces between the matches: first within chunks
+    of them, then over the chunks, as each step copies what it has found."""
     quoted = "'" + pattern.replace("\\", "\\\\") + "'"
     span = "named_struct('start', a.at + length(p.gap), 'end', a.at + length(p.gap) + length(p.hit), 'hit', p.hit)"
-    return (
-        f"aggregate(zip_with(split({text}, {quoted}, -1), regexp_extract_all({text}, {quoted}, 0),"
-        " (g, h) -> named_struct('gap', g, 'hit', h)),"
+    pieces = (
+        f"zip_with(split({text}, {quoted}, -1), regexp_extract_all({text}, {quoted}, 0),"
+        " (g, h) -> named_struct('gap', g, 'hit', h))"
+    )
+    chunk = (
+        f"aggregate(slice(pieces, c * {CHUNK} + 1, {CHUNK}),"
         " named_struct('at', 0, 'found', cast(array() AS ARRAY<STRUCT<start: INT, end: INT, hit: STRING>>)),"
         " (a, p) -> named_struct('at', a.at + length(p.gap) + coalesce(length(p.hit), 0),"
         f" 'found', CASE WHEN p.hit IS NOT NULL AND ({check.replace('hit', 'p.hit')})"
-        f" THEN concat(a.found, array({span})) ELSE a.found END), a -> a.found)"
+        f" THEN concat(a.found, array({span})) ELSE a.found END))"
     )
+    chunks = f"transform(sequence(0, (size(pieces) - 1) DIV {CHUNK}), c -> {chunk})"
+    starts = "aggregate(chunks, array(0), (s, c) -> concat(s, array(element_at(s, -1) + c.at)))"
+    moved = "transform(c.found, m -> named_struct('start', m.start + s, 'end', m.end + s, 'hit', m.hit))"
+    whole = f"flatten(zip_with(chunks, slice({starts}, 1, size(chunks)), (c, s) -> {moved}))"
+    # An array of one element gives its value a name, so that it is computed once.
+    return f"transform(transform(array({pieces}), pieces -> {chunks}), chunks -> {whole})[0]"
 
 
 def base_spans() -> Column:
