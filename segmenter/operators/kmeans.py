@@ -9,9 +9,9 @@ start of the pass, so it may rise between passes. Training stops after
 is below ``threshold``.
 
 Each pass is a single Spark job: a narrow Arrow stage assigns points and
-sums them per cluster inside each task (at most k partial rows per task
-leave it), a hash aggregate merges the partials in the cluster, and only that
-k x d result is collected to update the centers on the driver. Points are
+sums them per cluster inside each task, the sums of groups of tasks are added up
+in the cluster (:mod:`segmenter.operators.packed`), and only the k x d result is
+collected to update the centers on the driver. Points are
 cached once; the plan does not grow between passes.
 """
 
@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from segmenter.functions.vectors import is_usable
+from segmenter.operators import packed
 from segmenter.session import path_exists, ship_package
 from segmenter.operators.nearest import (
     CenterModel,
@@ -74,18 +75,13 @@ def sample_centers(
     return points.sparkSession.createDataFrame(data, schema)
 
 
-#: Tasks whose first rows are merged into one.
-MERGE = 16
-
-
 def first_rows(rows: DataFrame, order: list, k: int) -> list[tuple]:
     """The first ``k`` rows in ``order``. Each task keeps its first k; groups
-    of tasks are merged down to k rows each until one group is left, so the
-    driver gets k rows however many tasks there are."""
+    of tasks are merged down to k rows each, and those to k rows for the driver."""
     columns = rows.columns
     named = rows.withColumns({f"_o{i}": column for i, column in enumerate(order)})
     keys = [f"_o{i}" for i in range(len(order))]
-    parts = rows.rdd.getNumPartitions()
+    groups = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) // packed.MERGE
 
     def first(df: DataFrame) -> DataFrame:
         # The lower 33 bits of the id count the rows of a partition.
@@ -93,15 +89,15 @@ def first_rows(rows: DataFrame, order: list, k: int) -> list[tuple]:
         return df.sortWithinPartitions(*keys).withColumn("_place", place).where(F.col("_place") < k).drop("_place")
 
     top = first(named)
-    while parts > 1:
-        parts = -(-parts // MERGE)
-        top = first(top.withColumn("_part", F.floor(F.spark_partition_id() / MERGE)).repartition(parts, "_part").drop("_part"))
+    for parts in (groups, 1) if groups > 1 else (1,):
+        top = first(top.withColumn("_part", F.spark_partition_id()).repartition(parts, "_part").drop("_part"))
     found = sorted(top.collect(), key=lambda row: tuple(row[key] for key in keys))
     return [tuple(row[column] for column in columns) for row in found[:k]]
 
 
 def _partial_sums(shared: list, dim: int, k_max: int):
-    """Arrow function: per task, cluster counts, costs and vector sums."""
+    """Arrow function: per task, one array with a row for each cluster: count,
+    cost and vector sum."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((k_max, dim))
@@ -122,14 +118,8 @@ def _partial_sums(shared: list, dim: int, k_max: int):
             sorted_ids = ids[order]
             starts = np.flatnonzero(np.r_[True, sorted_ids[1:] != sorted_ids[:-1]])
             sums[sorted_ids[starts]] += np.add.reduceat(x[order], starts, axis=0)
-        present = np.flatnonzero(counts)
-        cols = [
-            pa.array(present.astype(np.int32)),
-            pa.array(counts[present]),
-            pa.array(costs[present]),
-        ] + [pa.array(sums[present, j]) for j in range(dim)]
-        names = ["cluster_id", "n", "cost"] + [f"s{j}" for j in range(dim)]
-        yield pa.RecordBatch.from_arrays(cols, names=names)
+        if counts.any():
+            yield packed.packed(np.column_stack([counts, costs, sums]))
 
     return run
 
@@ -159,40 +149,22 @@ def merge_partials(partials: DataFrame, value_cols: list[str]) -> pa.Table:
         spark.catalog.dropTempView(view)
 
 
-def assign_pass(
-    points: DataFrame, model: CenterModel, vector_col: str = "vector"
-) -> PassStats:
+def assign_pass(points: DataFrame, model: CenterModel, vector_col: str = "vector", parts: int | None = None) -> PassStats:
     """Runs one distributed assignment and returns per-cluster counts, costs
     and vector sums.
 
-    Each task emits at most k partial rows, which a hash aggregate merges."""
+    Each task emits one packed array, and groups of tasks are merged. ``parts``
+    is the number of partitions of ``points``, if it is known."""
     spark = points.sparkSession
     ship_package(spark)
-    dim = model.dim
     k_max = int(model.ids.max()) + 1 if model.k else 0
-    schema = T.StructType(
-        [
-            T.StructField("cluster_id", T.IntegerType()),
-            T.StructField("n", T.LongType()),
-            T.StructField("cost", T.DoubleType()),
-        ]
-        + [T.StructField(f"s{j}", T.DoubleType()) for j in range(dim)]
-    )
-    counts = np.zeros(k_max, dtype=np.int64)
-    costs = np.zeros(k_max)
-    sums = np.zeros((k_max, dim))
-    sum_cols = [f"s{j}" for j in range(dim)]
+    parts = points.rdd.getNumPartitions() if parts is None else parts
     shared = model.broadcast(spark)
-    table = merge_partials(points.select(vector_col).mapInArrow(_partial_sums(shared, dim, k_max), schema), ["n", "cost", *sum_cols])
+    partials = points.select(vector_col).mapInArrow(_partial_sums(shared, model.dim, k_max), packed.PACKED)
+    found = packed.total_of(partials, parts, k_max * (model.dim + 2)).reshape(k_max, model.dim + 2)
     for block in shared:
         block.unpersist()
-    if table.num_rows:
-        ids = table.column("cluster_id").to_numpy()
-        np.add.at(counts, ids, table.column("n").to_numpy())
-        np.add.at(costs, ids, table.column("cost").to_numpy())
-        block = np.column_stack([table.column(c).to_numpy() for c in sum_cols]) if dim else np.zeros((len(ids), 0))
-        np.add.at(sums, ids, block)
-    return PassStats(counts, costs, sums)
+    return PassStats(found[:, 0].astype(np.int64), found[:, 1], found[:, 2:])
 
 
 def updated_centers(model: CenterModel, stats: PassStats) -> tuple[np.ndarray, np.ndarray]:
@@ -307,12 +279,13 @@ def fit(
             if not seeds:
                 raise ValueError("no usable points to seed from")
             model = CenterModel.from_dataframe(spark.createDataFrame(seeds, CENTERS_SCHEMA))
-        dims = vectors.agg(F.min(F.size(vector_col)), F.max(F.size(vector_col))).first()
+        sized = vectors.select(F.size(vector_col).alias("size"), F.spark_partition_id().alias("part"))
+        dims = sized.agg(F.min("size"), F.max("size"), F.max("part")).first()
         if dims[0] is not None and model.k and (dims[0] != model.dim or dims[1] != model.dim):
             raise ValueError(f"points of dimension {dims[0]}..{dims[1]} do not match centers of {model.dim}")
         converged = bool(history and history[-1][3])
         while len(history) < max_iter and not converged:
-            stats = assign_pass(vectors, model, vector_col)
+            stats = assign_pass(vectors, model, vector_col, parts=(dims[2] or 0) + 1)
             new, shift = updated_centers(model, stats)
             max_shift = float(shift.max()) if len(shift) else 0.0
             converged = max_shift < threshold
