@@ -34,15 +34,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
 
 
+#: Setting that bounds what the JVM hands to a Python worker at once, and the
+#: bytes that it gets unless the session has a value of its own. The number of
+#: rows alone does not bound a batch of long texts.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 << 20
+
+
 def ship_package(spark: SparkSession) -> None:
     """Makes this package importable on executors' Python workers by adding
-    a zip of it to the session (once per session), as ``--py-files`` would."""
+    a zip of it to the session (once per session), as ``--py-files`` would,
+    and bounds the batches that they get."""
     import os
     import zipfile
 
     sc = spark.sparkContext
     if getattr(sc, "_segmenter_shipped", False):
         return
+    if sc.getConf().get(BATCH_SETTING) is None:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
     root = os.path.dirname(os.path.abspath(__file__))
     folder = tempfile.mkdtemp(prefix="segmenter-pkg-")
     archive = os.path.join(folder, "segmenter.zip")
