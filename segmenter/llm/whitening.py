@@ -19,12 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmenter.llm.scratch import written
+from segmenter.operators import packed
 from segmenter.session import ship_package
 
 #: Vectors that are multiplied at once.
 BLOCK_ROWS = 4096
-#: Tasks whose partial sums are added up in one.
-MERGE = 16
 DEGREE = 8
 MAX_ROUNDS = 200
 OUTPUT = "component INT, n LONG, deviation LONG, whitened DOUBLE, explained DOUBLE, identity_error DOUBLE"
@@ -39,24 +38,13 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array([len(part)]), pa.array([data], pa.binary())], names=["n", "data"])
 
 
-def _sums(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Adds up matrices of one shape."""
-    total = None
-    for batch in parts:
-        for data in batch.column(0):
-            own = np.frombuffer(data.as_py())
-            total = own if total is None else total + own
-    if total is not None:
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["data"])
-
-
 def _column_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per task, the number of vectors and their sums, as whole numbers."""
     n, total = 0, 0
     for batch in batches:
-        for rows, data in zip(batch.column(0).to_pylist(), batch.column(1)):
-            n += rows
-            total = total + np.frombuffer(data.as_buffer(), dtype="<i8").reshape(rows, -1).sum(axis=0)
+        for x in matrices(batch):
+            n += len(x)
+            total = total + x.sum(axis=0)
     if n:
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total) + 1)), pa.array(np.r_[n, total])], names=["place", "total"])
 
@@ -73,25 +61,20 @@ class Points:
     def dim(self) -> int:
         return len(self.sums)
 
-    def total(self, part: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-        """The sum of ``part`` over all blocks of centred vectors. Groups of
-        tasks are merged until one is left, so the driver gets few rows."""
+    def total(self, part: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
+        """The sum over all blocks of centred vectors of what ``part`` makes of
+        each: ``size`` numbers."""
         n, sums = self.n, self.sums
 
         def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            def own() -> Iterator[pa.RecordBatch]:
-                for batch in batches:
-                    for rows, data in zip(batch.column(0).to_pylist(), batch.column(1)):
-                        x = np.frombuffer(data.as_buffer(), dtype="<i8").reshape(rows, -1)
-                        yield pa.RecordBatch.from_arrays([pa.array([part(centred(x, n, sums)).tobytes()], pa.binary())], names=["data"])
+            yield from packed.added(packed.packed(part(centred(x, n, sums))) for batch in batches for x in matrices(batch))
+
+        return packed.total_of(self.blocks.mapInArrow(partial, packed.PACKED), self.blocks.rdd.getNumPartitions(), size)
 
-            yield from _sums(own())
 
-        found, parts = self.blocks.mapInArrow(partial, "data BINARY"), self.blocks.rdd.getNumPartitions()
-        while parts > MERGE:
-            parts = -(-parts // MERGE)
-            found = found.repartition(parts).mapInArrow(_sums, "data BINARY")
-        return np.sum([np.frombuffer(row.data) for row in found.collect()], axis=0)
+def matrices(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    for rows, data in zip(batch.column(0).to_pylist(), batch.column(1)):
+        yield np.frombuffer(data.as_buffer(), dtype="<i8").reshape(rows, -1)
 
 
 def centred(x: np.ndarray, n: int, sums: np.ndarray) -> np.ndarray:
@@ -125,12 +108,12 @@ def leading(points: Points, k: int, tolerance: float = 1e-11) -> Spectrum:
     The loop also ends when residuals are down to rounding, where close
     eigenvalues keep a direction from being told more exactly."""
     dim, n = points.dim, points.n
-    trace = float(points.total(lambda x: np.array([np.einsum("ij,ij->", x, x)]))[0]) / n
+    trace = float(points.total(lambda x: np.array([np.einsum("ij,ij->", x, x)]), 1)[0]) / n
     if trace == 0:
         return Spectrum(np.zeros(0), np.zeros((dim, 0)), 0.0, 0.0)
 
     def times(q: np.ndarray) -> np.ndarray:
-        return points.total(lambda x: x.T @ (x @ q)).reshape(q.shape) / n
+        return points.total(lambda x: x.T @ (x @ q), q.size).reshape(q.shape) / n
 
     width = min(dim, 3 * k)
     block, _ = np.linalg.qr(np.random.default_rng(16).standard_normal((dim, width)))
@@ -181,7 +164,7 @@ def whiten(vectors: DataFrame, k: int = 16) -> DataFrame:
     found, n, sums = leading(points, k), points.n, points.sums
     axes = found.vectors / np.sqrt(found.values)
     parts, width = found.values / found.trace if found.trace else found.values, len(found.values)
-    spread = points.total(lambda x: (x @ axes).T @ (x @ axes)).reshape(width, width) / n
+    spread = points.total(lambda x: (x @ axes).T @ (x @ axes), width * width).reshape(width, width) / n
     error = float(np.abs(spread - np.eye(width)).max(initial=0.0))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
