@@ -12,7 +12,7 @@ from segmenter.operators import kmeans, reports
 from segmenter.operators.nearest import CenterModel, label_points
 from segmenter.plans import ingest_jobs, label_jobs, model_jobs, snapshot_jobs
 from segmenter.plans.common import NEW_RUN, point_partitions, records, saved_model, snapshots, vector_lines
-from segmenter.session import path_exists
+from segmenter.session import path_exists, written
 from segmenter.sources import sinks
 from segmenter.sources.lines import ingest_records, kept_lines, split_vector_text
 from segmenter.sources.tables import read_table
@@ -96,7 +96,7 @@ def fit_inactive_users(spark: SparkSession, data_dir: str, k: int = model_jobs.M
     listed = read_table(spark, data_dir, "inactive_users").select("device_id").distinct()
     newest = newest_lines(vector_lines(spark, data_dir)).where("usable").withColumnRenamed("id", "device_id")
     vectors = newest.join(listed, "device_id", "left_semi").select("device_id", split_vector_text(F.col("vector_text")).alias("vector"))
-    points = model_jobs.materialize(vectors, "inactive-vectors")
+    points = written(vectors, "inactive-vectors")
     result = kmeans.fit(
         points,
         k,
@@ -170,7 +170,7 @@ def clustering_stability(spark: SparkSession, data_dir: str, k: int = model_jobs
         )
         one = label_points(points, first, keep=["vector"]).withColumnRenamed("cluster_id", "first").drop("distance")
         both = label_points(one, second, keep=["first"]).withColumnRenamed("cluster_id", "second")
-        return model_jobs.materialize(adjusted_rand(both), "stability")
+        return written(adjusted_rand(both), "stability")
     finally:
         points.unpersist()
 

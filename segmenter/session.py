@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def scratch_dir(spark: SparkSession) -> str:
@@ -28,6 +29,15 @@ def scratch_dir(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a shared folder for training state")
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a new table below :func:`scratch_dir`, read back. Cuts the
+    lineage: later steps read files, which outlive the executors that made them."""
+    spark = df.sparkSession
+    path = f"{scratch_dir(spark)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there, on any file system Spark knows."""
     place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
