@@ -52,3 +52,12 @@ def stream_dedup_records(spark: SparkSession, data_dir: str) -> DataFrame:
     output, checkpoint = _paths(spark, "stream-dedup")
     S.start_dedup(_lines(spark, data_dir), output, checkpoint).awaitTermination()
     return spark.read.parquet(output)
+
+
+def stream_moving_centers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A saved model's centers moved by the lines that landed, newer export
+    hours counting more."""
+    output, checkpoint = _paths(spark, "stream-centers")
+    model = saved_model(spark, data_dir)
+    S.start_moving_centers(_lines(spark, data_dir), model, output, checkpoint).awaitTermination()
+    return S.moving_centers(spark, output, model)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from segmenter.functions.timekeys import key_epoch_seconds
+from segmenter.functions.vectors import is_usable
 from segmenter.operators.nearest import CenterModel, label_points
 from segmenter.plans.ingest_jobs import QUALITY_CLASSES, line_classes
 from segmenter.sources import lines as L
@@ -171,3 +172,58 @@ def latest_counts(spark: SparkSession, output: str, keys: list[str]) -> DataFram
         F.max_by(F.struct(*[F.col(c) for c in values]), F.col("epoch")).alias("_row")
     )
     return newest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+
+
+def counted_records(lines: DataFrame) -> DataFrame:
+    """Usable records as they land, once for each export hour."""
+    recs = L.kept_lines(lines, keep=("batch",)).withColumn("_key", F.sha2(F.concat_ws("\t", "batch", "id", "vector_text"), 256))
+    recs = recs.dropDuplicates(["_key"]).select("batch", L.split_vector_text(F.col("vector_text")).alias("vector"))
+    return recs.where(is_usable("vector", null_elements=False))
+
+
+def center_sums(recs: DataFrame, model: CenterModel) -> DataFrame:
+    """Number and vector sum of the records of each export hour and center."""
+    labels = label_points(recs, model, keep=["batch", "vector"]).where("cluster_id >= 0")
+    sums = [F.sum(F.col("vector")[j]).alias(f"s{j}") for j in range(model.dim)]
+    return labels.groupBy("batch", "cluster_id").agg(F.count(F.lit(1)).alias("n"), *sums)
+
+
+def decayed_centers(spark: SparkSession, sums: DataFrame, model: CenterModel, half_life: float = 24.0) -> DataFrame:
+    """``cluster_id, weight, center`` from sums by export hour. An hour counts
+    half as much for every ``half_life`` hours before the newest one. Centers
+    without records, or with a zero mean, keep their saved value."""
+    newest = F.lit(sums.agg(F.max("batch")).first()[0]).cast("string")
+    age = (key_epoch_seconds(newest) - key_epoch_seconds(F.col("batch"))) / 3600
+    weighed = sums.withColumn("_w", F.pow(F.lit(0.5), age / half_life))
+    columns = [F.sum(F.col("_w") * F.col(c)).alias(c) for c in ["n", *[f"s{j}" for j in range(model.dim)]]]
+    totals = weighed.groupBy("cluster_id").agg(*columns)
+    mean = F.array(*[F.col(f"s{j}") / F.col("n") for j in range(model.dim)])
+    saved = spark.createDataFrame(model.to_rows(), "cluster_id INT, saved ARRAY<DOUBLE>")
+    moved = saved.join(totals.select("cluster_id", F.col("n").alias("weight"), mean.alias("mean")), "cluster_id", "left")
+    center = F.when(F.exists("mean", lambda x: x != 0), F.col("mean")).otherwise(F.col("saved"))
+    return moved.select("cluster_id", F.coalesce("weight", F.lit(0.0)).alias("weight"), center.alias("center"))
+
+
+def start_moving_centers(lines: DataFrame, model: CenterModel, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keeps centers current while lines land.
+
+    Each micro-batch writes the sums of its new records as an epoch of its own
+    under ``output/sums`` and then the centers that follow from all epochs under
+    ``output/centers``. A replayed epoch overwrites its folder, so a query that
+    was stopped loses and repeats nothing. The state is one digest a record."""
+
+    def write(recs: DataFrame, epoch: int) -> None:
+        spark = recs.sparkSession
+        center_sums(recs, model).write.mode("overwrite").parquet(f"{output}/sums/epoch={epoch}")
+        current = moving_centers(spark, output, model)
+        current.write.mode("overwrite").parquet(f"{output}/centers/epoch={epoch}")
+
+    writer = counted_records(lines).writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()
+
+
+def moving_centers(spark: SparkSession, output: str, model: CenterModel) -> DataFrame:
+    """The centers that follow from all sums written so far."""
+    schema = "batch STRING, cluster_id INT, n LONG, " + ", ".join(f"s{j} DOUBLE" for j in range(model.dim))
+    return decayed_centers(spark, spark.read.schema(schema).parquet(f"{output}/sums/epoch=*"), model)

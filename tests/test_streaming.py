@@ -9,10 +9,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from segmenter.operators.nearest import CenterModel
+from segmenter.operators.nearest import CenterModel, label_points
 from segmenter.plans import ingest_jobs, label_jobs
 from segmenter.plans.common import saved_model
-from segmenter.sources.lines import kept_lines
+from segmenter.sources.lines import ingest_records, kept_lines
 from segmenter.streaming import jobs as S
 
 
@@ -105,3 +105,27 @@ def test_counts_match_the_rule_stated_in_sql(spark, staged, sf001, tmp_path):
     on_time = lines.where("arrived_at < to_timestamp(batch, 'yyyyMMddHH') + INTERVAL 24 HOURS")
     want = {r.batch: r["count"] for r in kept_lines(on_time, keep=("batch",)).groupBy("batch").count().collect()}
     assert got == want
+
+
+def test_moving_centers_after_a_restart_equal_weighted_means(spark, staged, sf001, tmp_path):
+    model = saved_model(spark, sf001)
+    out = _run_twice(S.start_moving_centers, spark, staged, tmp_path, model=model)
+    lines = spark.read.parquet(f"{sf001}/vector_lines.parquet")
+    labels = label_points(ingest_records(lines, extra_keys=("batch",)), model, keep=["batch", "vector"]).where("cluster_id >= 0").collect()
+    hours = {r.batch: dt.datetime.strptime(r.batch, "%Y%m%d%H") for r in labels}
+    newest = max(hours.values())
+    weight, total = np.zeros(model.k), np.zeros((model.k, model.dim))
+    for r in labels:
+        w = 0.5 ** ((newest - hours[r.batch]).total_seconds() / 3600 / 24)
+        weight[r.cluster_id] += w
+        total[r.cluster_id] += w * np.array(r.vector)
+    found = S.moving_centers(spark, out, model).orderBy("cluster_id").collect()
+    assert np.allclose([r.weight for r in found], weight)
+    saved = dict(model.to_rows())
+    for r in found:
+        want = total[r.cluster_id] / weight[r.cluster_id] if weight[r.cluster_id] else saved[r.cluster_id]
+        assert np.allclose(r.center, want)
+    # What was published after the last micro-batch is the same.
+    last = max(os.listdir(f"{out}/centers"), key=lambda name: int(name.split("=")[1]))
+    published = spark.read.parquet(f"{out}/centers/{last}").orderBy("cluster_id").collect()
+    assert np.allclose([r.weight for r in published], weight)
