@@ -30,7 +30,7 @@ ARROW = pa.schema(
     ]
 )
 #: Records that a task gathers before it sends packs.
-FLUSH = 3_000_000
+FLUSH = 1_500_000
 
 
 def planes(values: np.ndarray) -> bytes:

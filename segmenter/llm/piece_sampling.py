@@ -7,7 +7,9 @@ in NumPy over all distinct words of a slice of texts at once.
 
 Pieces never continue across the start of a run of blanks, so words (with the
 blanks before them) can be segmented one by one. Characters without a piece
-become byte pieces. Random numbers come from a hash of the row's key and the
+become byte pieces. A word of more than :data:`LONGEST` bytes, as in languages
+without blanks, is cut into parts of that size, and long texts are cut between
+words, so neither time nor memory depends on the length of a text. Random numbers come from a hash of the row's key and the
 position in its text, so a text is segmented alike in any partition and run."""
 
 from __future__ import annotations
@@ -26,7 +28,9 @@ from segmenter.session import ship_package
 BLANK = "▁"
 TABLE_BITS = 18
 #: Bytes of text segmented at once; the lattice takes some hundred times that.
-WORK_BYTES = 1 << 20
+WORK_BYTES = 1 << 18
+#: Bytes of a word that are segmented as one.
+LONGEST = 1 << 10
 
 
 class PieceModel:
@@ -177,16 +181,46 @@ def filtered(data: np.ndarray, bounds: np.ndarray, model: PieceModel) -> tuple[n
     return starts, pieces, ends + np.minimum(share, 1.0)
 
 
-def sample_slice(data: np.ndarray, offsets: np.ndarray, seeds: np.ndarray, model: PieceModel) -> tuple[np.ndarray, np.ndarray]:
-    """Piece ids of all texts of a slice, and how many each text has."""
+def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where words begin: at runs of blanks, at each text, and within longer
+    words at the first character after every :data:`LONGEST` bytes."""
     n = len(data)
-    if not n:
-        return np.zeros(0, dtype=np.int32), np.zeros(len(offsets) - 1, dtype=np.int64)
     blank = data == 0x20
-    first = np.r_[True, blank[1:] & ~blank[:-1]]
-    first = np.r_[first, True]
+    first = np.zeros(n + 1, dtype=bool)
+    first[1:n] = blank[1:] & ~blank[:-1]
     first[offsets] = True
-    words = np.flatnonzero(first[:-1])
+    words = np.flatnonzero(first[:n])
+    lengths = np.diff(np.r_[words, n])
+    for i in np.flatnonzero(lengths > LONGEST):
+        cuts = np.arange(words[i] + LONGEST, words[i] + lengths[i], LONGEST)
+        for _ in range(3):
+            inside = cuts < n
+            cuts[inside] += (data[cuts[inside]] & 0xC0) == 0x80
+        first[cuts[cuts < words[i] + lengths[i]]] = True
+    return np.flatnonzero(first[:n])
+
+
+def sample_text(data: np.ndarray, seeds: np.ndarray, model: PieceModel) -> tuple[np.ndarray, np.ndarray]:
+    """As :func:`sample_slice` for one long text, a part at a time."""
+    words = np.r_[word_starts(data, np.array([0, len(data)])), len(data)]
+    ids, at = [], 0
+    while at < len(words) - 1:
+        end = max(at + 1, int(np.searchsorted(words, words[at] + WORK_BYTES, side="right")) - 1)
+        low, high = words[at], words[end]
+        ids.append(sample_slice(data[low:high], np.array([0, high - low]), seeds, model, words[at:end] - low, low)[0])
+        at = end
+    return np.concatenate(ids), np.array([sum(map(len, ids))])
+
+
+def sample_slice(
+    data: np.ndarray, offsets: np.ndarray, seeds: np.ndarray, model: PieceModel, words: np.ndarray | None = None, begin: int = 0
+) -> tuple[np.ndarray, np.ndarray]:
+    """Piece ids of all texts of a slice, and how many each text has. A slice
+    may also be a part of one text, from its byte ``begin`` on."""
+    n = len(data)
+    if not n:
+        return np.zeros(0, dtype=np.int32), np.zeros(len(offsets) - 1, dtype=np.int64)
+    words = word_starts(data, offsets) if words is None else words
     lengths = np.diff(np.r_[words, n])
     keys = substring_hashes(data, words, lengths)
     _, sample, which = np.unique(keys, return_index=True, return_inverse=True)
@@ -206,7 +240,7 @@ def sample_slice(data: np.ndarray, offsets: np.ndarray, seeds: np.ndarray, model
     while len(at):
         place = at + shift - 1
         own = mix(seeds) if seed is None else seed[place]
-        inside = place if origin is None else place - origin[place]
+        inside = place + begin if origin is None else place - origin[place]
         draw = (mix(own + inside.astype(np.uint64)) >> np.uint64(11)).astype(np.float64) / (1 << 53)
         # The edges into a position lie between it and the next one.
         edge = np.searchsorted(cumulative, at + draw, side="right")
@@ -234,7 +268,10 @@ def encode(text: Column, key: Column, spark: SparkSession, model_path: str, alph
             seeds = keys.to_numpy(zero_copy_only=False).view(np.uint64)
             ids, counts = [np.zeros(0, dtype=np.int32)], [np.zeros(1, dtype=np.int64)]
             for first, end, data, offsets in slices(texts, WORK_BYTES):
-                found, sizes = sample_slice(data, offsets, seeds[first:end], model)
+                if len(data) > WORK_BYTES:
+                    found, sizes = sample_text(data, seeds[first:end], model)
+                else:
+                    found, sizes = sample_slice(data, offsets, seeds[first:end], model)
                 ids.append(found)
                 counts.append(sizes)
             bounds = np.cumsum(np.concatenate(counts)).astype(np.int32)

@@ -7,13 +7,15 @@ long text makes a slice of its own)."""
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 21
+#: A scan holds some fifty times that in memory.
+SLICE_BYTES = 1 << 19
 
 _RANDOM = np.random.Generator(np.random.PCG64(20240317))
 BYTE_VALUES = _RANDOM.integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
@@ -83,6 +85,16 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, in
         base = offsets[first]
         yield first, end, data[base : offsets[end]], offsets[first : end + 1] - base
         first = end
+    release_memory()
+
+
+def release_memory() -> None:
+    """Gives freed memory back to the system. Python workers stay for later
+    tasks, and what they keep for themselves is missing elsewhere."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
 
 
 @dataclass
