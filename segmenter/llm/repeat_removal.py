@@ -32,6 +32,10 @@ SUFFIXES, COVERED = 0, 1
 RUNS = "bucket INT, kind INT, n LONG, shared BINARY, lengths BINARY, rests BINARY, ids BINARY, places BINARY"
 RUN_NAMES = ["bucket", "kind", "n", "shared", "lengths", "rests", "ids", "places"]
 RUN_TYPES = [pa.int32(), pa.int32(), pa.int64()] + [pa.binary()] * 5
+#: Anchors are told apart by 48 bits of their hash, and by 40 within a text.
+#: Two that look alike only bring some suffixes more together.
+ANCHOR_BITS = np.uint64(0xFFFF_FFFF_FFFF_0000)
+OWN_SHIFT = np.uint64(24)
 #: Bytes of suffixes that a task gathers for one run.
 RUN_BYTES = 48 << 20
 
@@ -75,7 +79,7 @@ def _first_pass(length: int, buckets: int):
                 new = inside.copy()
                 new[1:] &= (least[1:] != least[:-1]) | ~inside[:-1]
                 at = np.flatnonzero(new)
-                keys.append(mix(least[at]))
+                keys.append(mix(least[at]) & ANCHOR_BITS)
                 ids.append(doc_ids[first:end][np.searchsorted(offsets, at, side="right") - 1])
                 held += len(at)
                 if held >= exchange.FLUSH:
@@ -99,7 +103,7 @@ def _repeated(buckets: int):
             counts = np.diff(np.r_[np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]), len(keys)])
             several = np.repeat(counts > 1, counts)
             owners.append(ids[several])
-            found.append(keys[several].view(np.int64))
+            found.append((keys[several] >> OWN_SHIFT).view(np.int64))
             held += len(owners[-1])
             if held >= exchange.FLUSH:
                 own = np.concatenate(owners)
@@ -140,15 +144,16 @@ def _suffixes(length: int, buckets: int):
             doc_ids, found = batch.column(0).to_numpy(), batch.column(2)
             for first, end, data, offsets in slices(batch.column(1)):
                 least, inside = anchors(data, offsets, length)
-                keys = mix(least)
+                keys = mix(least) & ANCHOR_BITS
+                short = keys >> OWN_SHIFT
                 text = np.repeat(np.arange(end - first), np.diff(offsets))[: len(keys)]
                 shared = np.zeros(len(keys), dtype=bool)
                 for i in range(end - first):
                     lo, hi = offsets[i], min(offsets[i + 1] - length + 1, len(keys))
                     if hi > lo:
                         own = np.frombuffer(found[first + i].as_py(), dtype=np.uint64)
-                        place = np.minimum(np.searchsorted(own, keys[lo:hi]), len(own) - 1)
-                        shared[lo:hi] = own[place] == keys[lo:hi]
+                        place = np.minimum(np.searchsorted(own, short[lo:hi]), len(own) - 1)
+                        shared[lo:hi] = own[place] == short[lo:hi]
                 at = np.flatnonzero(shared)
                 if not len(at):
                     continue
@@ -220,6 +225,27 @@ def _covers(ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray, buckets: int
         yield pa.RecordBatch.from_arrays([*columns[:4], empty, empty, *columns[4:]], names=RUN_NAMES)
 
 
+def equal_strings(data: np.ndarray, places: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """An order that brings equal strings of ``length`` bytes together, and
+    where each group begins. Hashes propose the groups, bytes confirm them."""
+    hashes = string_hashes(data, length)[places]
+    order = np.argsort(hashes)
+    strings = np.lib.stride_tricks.sliding_window_view(data, length)
+
+    def differs(order: np.ndarray) -> np.ndarray:
+        parts = [np.ones(1, dtype=bool)]
+        for at in range(1, len(order), 1 << 16):
+            now = places[order[at - 1 : at + (1 << 16)]]
+            parts.append((strings[now[1:]] != strings[now[:-1]]).any(axis=1))
+        return np.concatenate(parts)
+
+    new = differs(order)
+    if (new[1:] & (hashes[order[1:]] == hashes[order[:-1]])).any():
+        order = np.array(sorted(order.tolist(), key=lambda i: strings[places[i]].tobytes()))
+        new = differs(order)
+    return order, np.flatnonzero(new)
+
+
 def _merged(length: int, buckets: int):
     """Merges the runs of a bucket and finds the strings that a text with a
     smaller id has too."""
@@ -253,12 +279,10 @@ def _merged(length: int, buckets: int):
         counts = sizes - length + 1
         first = np.r_[0, np.cumsum(counts)]
         inner = np.arange(first[-1]) - np.repeat(first[:-1], counts)
-        hashes = string_hashes(data, length)[np.repeat(np.cumsum(sizes) - sizes, counts) + inner]
-        order = np.argsort(hashes)
-        starts = np.flatnonzero(np.r_[True, hashes[order][1:] != hashes[order][:-1]])
+        order, starts = equal_strings(data, np.repeat(np.cumsum(sizes) - sizes, counts) + inner, length)
         smallest = np.minimum.reduceat(np.repeat(least, counts)[order], starts)
-        owner = np.empty(len(hashes), dtype=np.int64)
-        owner[order] = np.repeat(smallest, np.diff(np.r_[starts, len(hashes)]))
+        owner = np.empty(len(order), dtype=np.int64)
+        owner[order] = np.repeat(smallest, np.diff(np.r_[starts, len(order)]))
 
         # Back to every text: runs of strings that an earlier text has.
         counts = counts[which]

@@ -71,13 +71,15 @@ class LoserTree:
             if shared[i] < shared[other]:
                 losers[node], i = i, other
             elif shared[i] == shared[other] and heads[i] is not None:
-                a, b, at = heads[i], heads[other], shared[i]
+                # Both share this prefix with the last output, so only the rests are compared.
+                a, b, at = heads[i][shared[i] :], heads[other][shared[i] :], 0
                 if a == b:
                     at, larger = len(a), i > other
                 else:
                     end, larger = min(len(a), len(b)), a > b
                     while at < end and a[at] == b[at]:
                         at += 1
+                at += shared[i]
                 if larger:
                     losers[node], i = i, other
                 shared[losers[node]] = at
