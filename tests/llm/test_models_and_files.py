@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import glob
+import gzip
 import os
 import random
 
@@ -57,6 +59,17 @@ def test_pieces_round_trip_and_repeat(spark):
     assert many.distinct().count() > 5
 
 
+def test_pieces_of_long_texts_without_blanks(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    rng = random.Random(3)
+    dense = "".join(rng.choice("日本語中文字é𝄞x") for _ in range(150_000))
+    mixed = " ".join(dense[i : i + rng.randint(0, 3000)] for i in range(0, 150_000, 1000))
+    frame = spark.createDataFrame([(1, dense), (2, mixed), (3, "short"), (4, "a b " * 100_000)], "id LONG, text STRING")
+    coded = frame.select("id", "text", piece_sampling.encode(F.col("text"), F.col("id"), spark, path).alias("ids"))
+    back = coded.select("text", piece_sampling.decode(F.col("ids"), spark, path).alias("back")).collect()
+    assert len(back) == 4 and all(r.text == r.back for r in back)
+
+
 def test_toxic_texts_of_held_out_rows(spark, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet")).select(F.col("doc_id").alias("id"), "text")
     labels = spark.read.parquet(os.path.join(sf001, "labels.parquet")).select(F.col("doc_id").alias("id"), F.col("toxic").alias("label"))
@@ -84,10 +97,20 @@ def test_archive_round_trip_and_header_filters(spark):
     assert found[2].refers_to == "1" and found[2].payload_bytes == len(long.encode())
     assert {i: bytes(r.payload).decode() for i, r in found.items() if i != 2} == {i: h or "" for i, _, h in rows if i != 2}
     assert [r.record_id for r in read.where("record_type = 'revisit'").collect()] == ["2"]
+    files = glob.glob(f"{path.removeprefix('file:')}/*.warc.gz")
+    heads = b"".join(gzip.decompress(open(file, "rb").read()) for file in files)
+    assert b"WARC-Record-ID: <urn:record:2>\r\n" in heads and b"WARC-Refers-To: <urn:record:1>\r\n" in heads
+    assert heads.count(b"WARC-Profile: ") == 1
     heads = spark.read.format("warc").option("payload", "false").load(path).where("record_id IN ('4', '6')")
     assert sorted((r.record_id, r.payload) for r in heads.collect()) == [("4", None), ("6", None)]
 
 
+def test_repeated_pages_give_as_many_records(spark):
+    rows = [(1, "u", "x" * 200), (2, "u", "x" * 200), (2, "u", "x" * 200), (1, "u", "x" * 200)]
+    records = warc.archive_records(spark.createDataFrame(rows, "id LONG, url STRING, html STRING")).collect()
+    assert sorted((r.record_id, r.record_type) for r in records) == [("1", "response")] * 2 + [("2", "revisit")] * 2
+
+
 @pytest.mark.parametrize("kind", ["spread", "equal"])
 def test_largest_products(spark, kind):
     rng = np.random.default_rng(4)

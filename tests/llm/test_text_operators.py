@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -177,6 +178,25 @@ def test_personal_data_positions(spark):
     assert {r.id: r.spans for r in found.select("id", personal_data.listed("spans").alias("spans")).collect()} == expected
 
 
+def test_many_addresses_in_one_text(spark):
+    # Made-up addresses.
+    parts = [f"write to user{i}@example.org" + "é" * (i % 5) for i in range(3000)]
+    found = personal_data.find(spark.createDataFrame([(1, "; ".join(parts))], "id LONG, text STRING")).first().base
+    at, expected = 0, []
+    for i, part in enumerate(parts):
+        expected.append((at + 9, at + len(f"write to user{i}@example.org")))
+        at += len(part) + 2
+    assert [(b.start, b.end) for b in found] == expected
+
+
+def test_equal_strings_despite_equal_hashes(monkeypatch):
+    data = np.frombuffer(b"abcabcabdabcabd", dtype=np.uint8)
+    places = np.array([0, 3, 6, 9, 12])
+    monkeypatch.setattr(repeat_removal, "string_hashes", lambda data, size: np.zeros(len(data), dtype=np.uint64))
+    order, starts = repeat_removal.equal_strings(data, places, 3)
+    assert sorted(order[: starts[1]]) == [0, 1, 3] and sorted(order[starts[1] :]) == [2, 4]
+
+
 def test_revealing_words_are_removed(spark):
     rows = [(i, f"text {i} of marlowe bob@example.org the end") for i in range(4)]
     rows += [(10 + i, f"text {i} of the end") for i in range(40)]
