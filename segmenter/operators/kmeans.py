@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -95,31 +95,32 @@ def first_rows(rows: DataFrame, order: list, k: int) -> list[tuple]:
     return [tuple(row[column] for column in columns) for row in found[:k]]
 
 
+def add_members(total: np.ndarray, ids: np.ndarray, distances: np.ndarray, x: np.ndarray) -> None:
+    """Adds points to the rows of their clusters: count, cost and vector sum."""
+    if len(ids) == 0:
+        return
+    order = np.argsort(ids, kind="stable")
+    sorted_ids = ids[order]
+    starts = np.flatnonzero(np.r_[True, sorted_ids[1:] != sorted_ids[:-1]])
+    total[sorted_ids[starts], 0] += np.diff(np.r_[starts, len(ids)])
+    total[sorted_ids[starts], 1] += np.add.reduceat(distances[order], starts)
+    total[sorted_ids[starts], 2:] += np.add.reduceat(x[order], starts, axis=0)
+
+
 def _partial_sums(shared: list, dim: int, k_max: int):
     """Arrow function: per task, one array with a row for each cluster: count,
     cost and vector sum."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((k_max, dim))
-        counts = np.zeros(k_max, dtype=np.int64)
-        costs = np.zeros(k_max)
+        total = np.zeros((k_max, dim + 2))
         for batch in batches:
             x, _ = vectors_to_matrix(batch.column(0), dim)
             ok, scaled, norms = usable_rows(x)
-            x = x[ok]
             best_id, best_d = nearest_in_blocks(scaled[ok], norms[ok], shared)
             hit = best_id >= 0
-            ids, x, dist = best_id[hit], x[hit], best_d[hit]
-            if len(ids) == 0:
-                continue
-            counts += np.bincount(ids, minlength=k_max)
-            costs += np.bincount(ids, weights=dist, minlength=k_max)
-            order = np.argsort(ids, kind="stable")
-            sorted_ids = ids[order]
-            starts = np.flatnonzero(np.r_[True, sorted_ids[1:] != sorted_ids[:-1]])
-            sums[sorted_ids[starts]] += np.add.reduceat(x[order], starts, axis=0)
-        if counts.any():
-            yield packed.packed(np.column_stack([counts, costs, sums]))
+            add_members(total, best_id[hit], best_d[hit], x[ok][hit])
+        if total[:, 0].any():
+            yield packed.packed(total)
 
     return run
 
@@ -245,6 +246,7 @@ def fit(
     on_pass=None,
     partitions: int | None = None,
     source: str = "",
+    assign: Callable[..., PassStats] = assign_pass,
 ) -> FitResult:
     """Trains cosine k-means on the usable rows of ``points``.
 
@@ -255,6 +257,8 @@ def fit(
     ``stop_after`` stops (raising :class:`TrainingStopped`) once that many
     passes are saved. ``on_pass`` is called with each history row.
     ``partitions`` spreads the points anew; by default they stay as they are.
+    ``assign`` runs one pass; :class:`segmenter.operators.bounds.BoundedPasses`
+    skips distances that earlier passes rule out.
     """
     spark = points.sparkSession
     history: list[tuple[int, float, float, bool]] = []
@@ -285,7 +289,7 @@ def fit(
             raise ValueError(f"points of dimension {dims[0]}..{dims[1]} do not match centers of {model.dim}")
         converged = bool(history and history[-1][3])
         while len(history) < max_iter and not converged:
-            stats = assign_pass(vectors, model, vector_col, parts=(dims[2] or 0) + 1)
+            stats = assign(vectors, model, vector_col, parts=(dims[2] or 0) + 1)
             new, shift = updated_centers(model, stats)
             max_shift = float(shift.max()) if len(shift) else 0.0
             converged = max_shift < threshold
