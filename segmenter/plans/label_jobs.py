@@ -19,6 +19,7 @@ from segmenter.plans.common import (
 )
 from segmenter.sources.lines import ingest_records, kept_lines
 from segmenter.sources.sinks import assignments_text
+from segmenter.session import written
 
 
 def label_with_saved_centers(spark: SparkSession, data_dir: str, run_day: str = NEW_RUN) -> DataFrame:
@@ -153,10 +154,11 @@ def approx_top_devices(spark: SparkSession, data_dir: str, share: float = 0.01)
     """Ids holding at least ``share`` of the kept lines, with their counts.
 
     Counting is partial per task before the shuffle, so a hot id costs one
-    row per task; the threshold needs only the total line count."""
+    row per task. Lines are parsed once: the total that the threshold needs is
+    added up from the counts, which are kept as a table."""
     kept = kept_lines(vector_lines(spark, data_dir).select("line"))
-    total = kept.count()
-    per_id = kept.groupBy("id").agg(F.count(F.lit(1)).alias("lines"))
+    per_id = written(kept.groupBy("id").agg(F.count(F.lit(1)).alias("lines")), "lines-per-id")
+    total = per_id.agg(F.coalesce(F.sum("lines"), F.lit(0))).first()[0]
     return per_id.where(F.col("lines") >= F.lit(share * total))
 
 

@@ -35,8 +35,8 @@ def stream_cluster_counts_by_batch(spark: SparkSession, data_dir: str) -> DataFr
     """Running labelled-line counts per export hour and cluster. Closed hours
     are published as partitions of ``published``, beside the running counts."""
     output, checkpoint = _paths(spark, "stream-counts")
-    S.start_counts(_lines(spark, data_dir), saved_model(spark, data_dir), output, checkpoint).awaitTermination()
-    S.publish_closed_hours(spark, output, output.replace("/output", "/published"))
+    published = output.removesuffix("output") + "published"
+    S.start_counts(_lines(spark, data_dir), saved_model(spark, data_dir), output, checkpoint, published=published).awaitTermination()
     return S.hourly_counts(spark, output)
 
 

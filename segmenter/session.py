@@ -44,6 +44,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
 
 
+def numbered_folders(spark: SparkSession, path: str, name: str) -> list[int]:
+    """The numbers ``n`` of the folders ``name=n`` below ``path``, ascending.
+    They are written one after the other, so only the last may be unfinished;
+    it is then left out."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in files.listStatus(place)] if files.exists(place) else []
+    numbers = sorted(int(n.removeprefix(f"{name}=")) for n in names if n.startswith(f"{name}="))
+    if numbers and not path_exists(spark, f"{path}/{name}={numbers[-1]}/_SUCCESS"):
+        numbers.pop()
+    return numbers
+
+
 #: Setting that bounds what the JVM hands to a Python worker at once, and the
 #: bytes that it gets unless the session has a value of its own. The number of
 #: rows alone does not bound a batch of long texts.

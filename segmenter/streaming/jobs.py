@@ -9,11 +9,14 @@ stopped query resumes without losing or repeating rows:
 * running counts (:func:`start_counts`, :func:`start_quality`) are stateful
   aggregations in update mode whose changed rows are written per epoch; a
   replayed epoch overwrites its own folder, and :func:`latest_counts` keeps
-  each key's row from its newest epoch. :func:`publish_closed_hours` then
-  publishes the hours that no line on time can reach any more.
+  each key's row from its newest epoch. After every :data:`FOLD` epochs the rows
+  of all keys are written once more, so that nobody reads older epochs.
+  :func:`publish_closed_hours` publishes the hours that no line on time can
+  reach any more; :func:`start_counts` does so after each micro-batch.
 
 Deduplication state is keyed by a SHA-256 digest of ``(id, vector_text)``
-rather than the text itself, so the state store holds 32 bytes per record.
+rather than the text itself, so the state store holds 32 bytes per record. State
+lies in RocksDB, outside the JVM's memory, unless the session names a store.
 """
 
 from __future__ import annotations
@@ -26,6 +29,7 @@ from segmenter.functions.timekeys import key_epoch_seconds
 from segmenter.functions.vectors import is_usable
 from segmenter.operators.nearest import CenterModel, label_points
 from segmenter.plans.ingest_jobs import QUALITY_CLASSES, line_classes
+from segmenter.session import numbered_folders
 from segmenter.sources import lines as L
 
 VECTOR_LINES_SCHEMA = "line STRING, day STRING, batch STRING, path_key STRING, arrived_at TIMESTAMP"
@@ -95,7 +99,7 @@ def publish_closed_hours(spark: SparkSession, output: str, published: str) -> No
     """Writes the counts of each closed hour as a partition of ``published``.
 
     An hour is closed once any line has been read that arrived 24 hours or
-    more after it began. Call this after each run of the query. Writing an
+    more after it began. Writing an
     hour again replaces its partition, so a repeat changes nothing and an hour
     whose counts still changed is put right."""
     seen = latest_counts(spark, output, ["batch", "cluster_id"]).where(F.col("batch") == CLOCK).agg(F.max("seen")).first()[0]
@@ -112,23 +116,46 @@ def quality_stream(lines: DataFrame) -> DataFrame:
     return classified.groupBy("batch").agg(*counts)
 
 
+#: Setting that names the state store, and the store for large state.
+STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: After so many epochs, the rows of all keys are written together.
+FOLD = 50
+
+
+def _keep_state_outside_memory(spark: SparkSession) -> None:
+    """A query that already has a checkpoint keeps the store it began with."""
+    if spark.sparkContext.getConf().get(STORE_SETTING) is None:
+        spark.conf.set(STORE_SETTING, ROCKSDB)
+
+
 def _append(df: DataFrame, output: str, checkpoint: str, available_now: bool, partition_by: tuple[str, ...] = ()) -> StreamingQuery:
+    _keep_state_outside_memory(df.sparkSession)
     writer = df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     writer = writer.partitionBy(*partition_by) if partition_by else writer
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start(output)
 
 
-def _epoch_writer(output: str):
-    def write(batch_df: DataFrame, epoch_id: int) -> None:
-        batch_df.withColumn("epoch", F.lit(epoch_id)).write.mode("overwrite").parquet(f"{output}/epoch={epoch_id}")
+def _epoch_writer(output: str, keys: list[str], published: str | None = None):
+    def write(changed: DataFrame, epoch: int) -> None:
+        spark = changed.sparkSession
+        changed.write.mode("overwrite").parquet(f"{output}/epoch={epoch}")
+        if (epoch + 1) % FOLD == 0:
+            # A repeat of this epoch must not read what it overwrites.
+            latest_counts(spark, output, keys, since_before=epoch).write.mode("overwrite").parquet(f"{output}/whole={epoch}")
+        if published:
+            publish_closed_hours(spark, output, published)
 
     return write
 
 
-def _update(df: DataFrame, output: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+def _update(
+    df: DataFrame, output: str, checkpoint: str, available_now: bool, keys: list[str], published: str | None = None
+) -> StreamingQuery:
+    _keep_state_outside_memory(df.sparkSession)
     writer = df.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    writer = writer.foreachBatch(_epoch_writer(output))
+    writer = writer.foreachBatch(_epoch_writer(output, keys, published))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
@@ -155,22 +182,30 @@ def start_export_ingest(files: DataFrame, output: str, checkpoint: str, availabl
 
 
 def start_counts(
-    lines: DataFrame, model: CenterModel, output: str, checkpoint: str, available_now: bool = True
+    lines: DataFrame, model: CenterModel, output: str, checkpoint: str, available_now: bool = True, published: str | None = None
 ) -> StreamingQuery:
-    return _update(counted_lines_stream(lines, model), output, checkpoint, available_now)
+    """Writes running counts to ``output`` and, if ``published`` is given, each
+    closed hour's counts there."""
+    return _update(counted_lines_stream(lines, model), output, checkpoint, available_now, ["batch", "cluster_id"], published)
 
 
 def start_quality(lines: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    return _update(quality_stream(lines), output, checkpoint, available_now)
-
-
-def latest_counts(spark: SparkSession, output: str, keys: list[str]) -> DataFrame:
-    """Current state of an update-mode output: each key's newest row."""
-    epochs = spark.read.parquet(output)
-    values = [c for c in epochs.columns if c not in keys and c != "epoch"]
-    newest = epochs.groupBy(*keys).agg(
-        F.max_by(F.struct(*[F.col(c) for c in values]), F.col("epoch")).alias("_row")
-    )
+    return _update(quality_stream(lines), output, checkpoint, available_now, ["batch"])
+
+
+def latest_counts(spark: SparkSession, output: str, keys: list[str], since_before: int | None = None) -> DataFrame:
+    """Current state of an update-mode output: each key's newest row, from the
+    last rows of all keys (or the last from before epoch ``since_before``) and
+    the epochs after them."""
+    whole = [n for n in numbered_folders(spark, output, "whole") if since_before is None or n < since_before]
+    start = whole[-1] if whole else -1
+    later = [f"{output}/epoch={n}" for n in numbered_folders(spark, output, "epoch") if n > start]
+    parts = [spark.read.option("basePath", output).parquet(*later)] if later else []
+    if whole:
+        parts.append(spark.read.parquet(f"{output}/whole={start}").withColumn("epoch", F.lit(start)))
+    rows = parts[0].unionByName(parts[1]) if len(parts) == 2 else parts[0]
+    values = [c for c in rows.columns if c not in keys and c != "epoch"]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in values]), F.col("epoch")).alias("_row"))
     return newest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
@@ -218,6 +253,7 @@ def start_moving_centers(lines: DataFrame, model: CenterModel, output: str, chec
         current = moving_centers(spark, output, model)
         current.write.mode("overwrite").parquet(f"{output}/centers/epoch={epoch}")
 
+    _keep_state_outside_memory(lines.sparkSession)
     writer = counted_records(lines).writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()

@@ -73,14 +73,15 @@ def _landed(spark, folder, rows):
     spark.createDataFrame(data, S.VECTOR_LINES_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
 
 
-def test_closed_hours_are_published_whole(spark, tmp_path):
+@pytest.mark.parametrize("fold", [2, 50])
+def test_closed_hours_are_published_whole(spark, tmp_path, monkeypatch, fold):
+    monkeypatch.setattr(S, "FOLD", fold)
     model = CenterModel.from_arrays([0, 1], np.array([[1.0, 0.0], [0.0, 1.0]]))
     landing, out, ckpt, published = (str(tmp_path / x) for x in ("landing", "out", "ckpt", "published"))
 
     def run():
         lines = S.read_line_stream(spark, landing, max_files_per_trigger=1)
-        S.start_counts(lines, model, out, ckpt).awaitTermination()
-        S.publish_closed_hours(spark, out, published)
+        S.start_counts(lines, model, out, ckpt, published=published).awaitTermination()
         final = {(r.batch, r.cluster_id): r.lines for r in S.hourly_counts(spark, out).collect()}
         rows = spark.read.schema("cluster_id INT, lines LONG, batch STRING").parquet(published).collect()
         return final, {(r.batch, r.cluster_id): r.lines for r in rows}
@@ -95,6 +96,7 @@ def test_closed_hours_are_published_whole(spark, tmp_path):
     # A file read out of order still changes the closed hour, which is put right.
     _landed(spark, landing, [("2024031010", "2024-03-10 10:05:00", "0,1"), ("2024031010", "2024-03-10 10:05:00", "bad")])
     assert run()[1] == {("2024031010", 0): 8, ("2024031010", 1): 1}
+    assert len([name for name in os.listdir(out) if name.startswith("whole=")]) == (3 if fold == 2 else 0)
 
 
 def test_counts_match_the_rule_stated_in_sql(spark, staged, sf001, tmp_path):
