@@ -87,8 +87,7 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data of every document and the words that reveal it."""
     found = personal_data.find(table(spark, data_dir, "documents").select(F.col("doc_id").alias("id"), "text"))
     counts = [
-        F.size(F.filter("base", lambda s, rank=rank: s["rank"] == rank)).cast("long").alias(f"n_{kind}")
-        for rank, kind in enumerate(personal_data.KINDS[:4])
+        F.expr(f"cast(size(filter(base, s -> s.rank = {rank})) AS LONG)").alias(f"n_{kind}") for rank, kind in enumerate(personal_data.KINDS[:4])
     ]
     return found.select(
         F.col("id").alias("doc_id"),
