@@ -157,3 +157,8 @@ def test_blocked_centers_train_alike(spark, sf001):
     b = kmeans.assign_pass(pts.select("vector"), small)
     assert np.array_equal(a.counts, b.counts)
     assert np.allclose(a.sums, b.sums, atol=1e-9) and a.cost == pytest.approx(b.cost, abs=1e-9)
+
+
+def test_centers_of_another_length_than_most_points_are_refused(spark):
+    with pytest.raises(ValueError, match="do not match"):
+        kmeans.fit(_points(spark), 2, initial_centers=_centers(spark, [[1.0, 2.0, 3.0], [3.0, 2.0, 1.0]]))

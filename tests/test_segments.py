@@ -139,3 +139,25 @@ def test_adjusted_rand_against_all_pairs(spark, k):
 
 def test_adjusted_rand_without_records(spark):
     assert tuple(segment_jobs.adjusted_rand(spark.createDataFrame([], "first INT, second INT")).first()) == (0, 1.0)
+
+
+@pytest.fixture
+def mixed(spark, scratch, folder, points):
+    """The tables with records whose vectors lack their last element. Their ids
+    come first in seed order."""
+    names = sorted((f"cut{i}" for i in range(4000)), key=lambda name: hashlib.md5(f"10000:{name}".encode()).hexdigest())[:3]
+    lines = [(f"{name}\t0.5,{i}\t1", "20240305", "2024030514", dt.datetime(2024, 3, 5, 14)) for i, name in enumerate(names)]
+    spark.createDataFrame(lines, LINES).write.mode("append").parquet(f"{scratch}/vector_lines.parquet")
+    spark.createDataFrame([(name,) for name in names], "device_id STRING").write.mode("append").parquet(f"{scratch}/inactive_users.parquet")
+    return scratch, names
+
+
+def test_main_job_leaves_shorter_vectors_without_cluster(spark, mixed, points):
+    folder, cut = mixed
+    centers, _ = trained(points, 4)
+    rows = {r.id: r for r in model_jobs.cluster_user_vectors(spark, folder, k=4).collect()}
+    assert rows.keys() == points.keys() | {"zero", *cut}
+    assert all((rows[name].cluster_id, rows[name].distance) == (-1, None) for name in ["zero", *cut])
+    labels, distances = nearest(np.array(list(points.values())), centers)
+    assert [rows[name].cluster_id for name in points] == labels.tolist()
+    assert np.allclose([rows[name].distance for name in points], distances)
