@@ -178,10 +178,12 @@ def clustering_stability(spark: SparkSession, data_dir: str, k: int = model_jobs
 def adjusted_rand(labels: DataFrame) -> DataFrame:
     """``records`` and ``adjusted_rand`` of the labellings ``first`` and
     ``second``. Counts pairs from the sizes of the clusters and of their
-    overlaps, never pair by pair. 1 if there is nothing to tell apart."""
+    overlaps, never pair by pair. 1 if there is nothing to tell apart. Records
+    labelled -1 are in no cluster, so no other record is with them."""
     overlaps = labels.groupBy("first", "second").agg(F.count(F.lit(1)).alias("n"))
     sizes = overlaps.cube("first", "second").agg(F.sum("n").alias("n"), F.grouping_id().alias("level"))
-    pairs = F.col("n").cast("double") * (F.col("n") - 1) / 2
+    alone = F.coalesce(F.least("first", "second") < 0, F.lit(False))
+    pairs = F.when(alone, 0.0).otherwise(F.col("n").cast("double") * (F.col("n") - 1) / 2)
     names = ["shared", "in_first", "in_second", "every"]
     counted = sizes.agg(
         F.coalesce(F.max("n"), F.lit(0)).alias("records"),

@@ -161,3 +161,11 @@ def test_main_job_leaves_shorter_vectors_without_cluster(spark, mixed, points):
     labels, distances = nearest(np.array(list(points.values())), centers)
     assert [rows[name].cluster_id for name in points] == labels.tolist()
     assert np.allclose([rows[name].distance for name in points], distances)
+
+
+def test_records_without_cluster_are_never_together(spark):
+    row = segment_jobs.adjusted_rand(spark.createDataFrame([(0, 0), (0, 0), (1, 1), (-1, -1), (-1, -1)], "first INT, second INT")).first()
+    apart = segment_jobs.adjusted_rand(spark.createDataFrame([(0, 0), (0, 0), (1, 1), (2, 2), (3, 3)], "first INT, second INT")).first()
+    assert row == apart and row.records == 5
+    mixed = segment_jobs.adjusted_rand(spark.createDataFrame([(0, 0), (0, 1), (1, 1), (-1, -1), (-1, -1)], "first INT, second INT")).first()
+    assert mixed == segment_jobs.adjusted_rand(spark.createDataFrame([(0, 0), (0, 1), (1, 1), (2, 2), (3, 3)], "first INT, second INT")).first()
