@@ -11,6 +11,7 @@ share of their true neighbours."""
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,14 @@ TRAINED_ON = 50
 MEASURED = 256
 #: Share of the true neighbours that the searched cells shall hold.
 RECALL = 0.97
-PLACED = "cell INT, asks BOOLEAN, node STRING, ids ARRAY<STRING>, vector ARRAY<DOUBLE>"
+#: Cells are searched in so many blocks at least, in more if a block would get
+#: more entries than it may hold. An entry is sent once to each block, however many
+#: of its cells it searches, so what is sent grows with the entries alone. Each
+#: block is held several times, for a slice of the entries that search it.
+BLOCKS = 8
+BLOCK_ENTRIES = 200_000
+SLICES = 4
+PLACED = "place INT, cell INT, asks BOOLEAN, node STRING, ids ARRAY<STRING>, vector ARRAY<DOUBLE>"
 FOUND = "node STRING, near ARRAY<STRUCT<distance: DOUBLE, id: STRING>>"
 NEAR = pa.list_(pa.struct([("distance", pa.float64()), ("id", pa.string())]))
 
@@ -94,36 +102,64 @@ def cells_to_search(index: DataFrame, centers: np.ndarray, n: int, m: int) -> in
     return int(np.quantile(ranks[true.column("asks").to_numpy(), true.column("cell").to_numpy()], RECALL, method="higher")) + 1
 
 
-def _placed(shared, dim: int, most: int, m: int):
-    """Each entry once for its own cell and once for every cell it searches.
-    Entries with more than ``m`` devices have their neighbours already."""
+def _placed(shared, dim: int, most: int, m: int, blocks: int):
+    """Each entry for its own block, once for every slice of it, and once for
+    every block that it searches. Entries with more than ``m`` devices have their
+    neighbours already."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), ROW_CHUNK):
                 part = batch.slice(at, ROW_CHUNK)
                 cells = nearest_first(unit_rows(part.column(2), dim), shared.value, most)
-                few = np.flatnonzero(pc.list_value_length(part.column(1)).to_numpy() <= m)
-                rows = np.r_[np.arange(len(part)), np.repeat(few, most)]
-                asks = np.arange(len(rows)) >= len(part)
-                columns = [pa.array(np.r_[cells[:, 0], cells[few].ravel()].astype(np.int32)), pa.array(asks)]
-                yield pa.RecordBatch.from_arrays([*columns, *part.take(pa.array(rows)).columns], names=["cell", "asks", "node", "ids", "vector"])
+                own = cells[:, 0]
+                searched = np.zeros((len(part), blocks), dtype=bool)
+                np.put_along_axis(searched, cells % blocks, True, axis=1)
+                searched &= (pc.list_value_length(part.column(1)).to_numpy() <= m)[:, None]
+                held = np.repeat(np.arange(len(part)), SLICES)
+                asking, block = np.nonzero(searched)
+                rows = np.r_[held, asking]
+                place = np.r_[own[held] % blocks, block] * SLICES
+                place += np.r_[np.arange(len(held)), own[asking] // blocks] % SLICES
+                columns = [pa.array(x) for x in (place.astype(np.int32), own[rows].astype(np.int32), np.arange(len(rows)) >= len(held))]
+                yield pa.RecordBatch.from_arrays([*columns, *part.take(pa.array(rows)).columns], names=["place", "cell", "asks", "node", "ids", "vector"])
 
     return run
 
 
-def _searched(dim: int, m: int):
-    """The ``m`` nearest entries in each cell that an entry searches. The rows
-    of a cell come together, those that it holds first."""
+@dataclass
+class Block:
+    """Entries of some cells, in the order of their cells: cell ``c`` has those
+    from ``first[c]`` up to ``first[c + 1]``."""
+
+    first: np.ndarray
+    units: np.ndarray
+    ids: pa.Array
+    bounds: np.ndarray
+    names: dict[str, int]
+
+    @classmethod
+    def of(cls, held: list[pa.RecordBatch], dim: int, cells: int) -> Block:
+        whole = pa.Table.from_batches(held).combine_chunks()
+        lists = whole.column("ids").combine_chunks()
+        names = {name: i for i, name in enumerate(whole.column("node").to_pylist())}
+        bounds = np.r_[0, np.cumsum(pc.list_value_length(lists).to_numpy())]
+        first = np.searchsorted(whole.column("cell").to_numpy(), np.arange(cells + 1))
+        return cls(first, unit_rows(whole.column("vector").combine_chunks(), dim), lists.flatten(), bounds, names)
+
+
+def _searched(shared, dim: int, most: int, m: int):
+    """The ``m`` nearest entries in each block that an entry searches. The rows
+    of a block come together, those that it holds first."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cell, held, ready = None, [], None
+        place, held, ready = None, [], None
         for batch in batches:
-            cells, asks = batch.column(0).to_numpy(), batch.column(1).to_numpy(zero_copy_only=False)
-            cuts = np.flatnonzero(np.r_[True, (cells[1:] != cells[:-1]) | (asks[1:] != asks[:-1]), True])
+            places, asks = batch.column(0).to_numpy(), batch.column(2).to_numpy(zero_copy_only=False)
+            cuts = np.flatnonzero(np.r_[True, (places[1:] != places[:-1]) | (asks[1:] != asks[:-1]), True])
             for lo, hi in zip(cuts[:-1], cuts[1:]):
-                if cells[lo] != cell:
-                    cell, held, ready = cells[lo], [], None
+                if places[lo] != place:
+                    place, held, ready = places[lo], [], None
                 part = batch.slice(lo, hi - lo)
                 if not asks[lo]:
                     held.append(part)
@@ -131,32 +167,42 @@ def _searched(dim: int, m: int):
                 if ready is None:
                     if not held:
                         continue
-                    whole = pa.Table.from_batches(held).combine_chunks()
-                    lists = whole.column("ids").combine_chunks()
-                    names = {name: i for i, name in enumerate(whole.column("node").to_pylist())}
-                    sizes = pc.list_value_length(lists).to_numpy()
-                    ready = unit_rows(whole.column("vector").combine_chunks(), dim), lists.flatten(), np.r_[0, np.cumsum(sizes)], names
+                    ready, held = Block.of(held, dim, len(shared.value)), []
                 for at in range(0, len(part), ROW_CHUNK):
-                    yield _best(part.slice(at, ROW_CHUNK), *ready, dim, m)
+                    yield _best(part.slice(at, ROW_CHUNK), ready, shared.value, dim, most, m)
 
     return run
 
 
-def _best(asked: pa.RecordBatch, units: np.ndarray, ids: pa.Array, bounds: np.ndarray, names: dict, dim: int, m: int) -> pa.RecordBatch:
-    away = 1 - unit_rows(asked.column(4), dim) @ units.T
-    own = np.array([names.get(node, -1) for node in asked.column(2).to_pylist()])
-    away[np.flatnonzero(own >= 0), own[own >= 0]] = np.inf
-    chosen = np.argpartition(away, m - 1, axis=1)[:, :m] if m < away.shape[1] else np.broadcast_to(np.arange(away.shape[1]), away.shape)
-    distance = np.take_along_axis(away, chosen, axis=1)
+def _best(asked: pa.RecordBatch, block: Block, centers: np.ndarray, dim: int, most: int, m: int) -> pa.RecordBatch:
+    units = unit_rows(asked.column(5), dim)
+    own = np.array([block.names.get(node, -1) for node in asked.column(3).to_pylist()])
+    distance, entry = np.full((len(asked), m), np.inf), np.zeros((len(asked), m), dtype=np.int64)
+    cells = nearest_first(units, centers, most)
+    order = cells.argsort(axis=None, kind="stable")
+    ends = np.searchsorted(cells.ravel()[order], np.arange(len(centers) + 1))
+    for cell in np.flatnonzero(np.diff(block.first)):
+        rows = order[ends[cell] : ends[cell + 1]] // cells.shape[1]
+        if not len(rows):
+            continue
+        start, stop = block.first[cell], block.first[cell + 1]
+        away = 1 - units[rows] @ block.units[start:stop].T
+        itself = np.flatnonzero((own[rows] >= start) & (own[rows] < stop))
+        away[itself, own[rows[itself]] - start] = np.inf
+        chosen = np.argpartition(away, m - 1, axis=1)[:, :m] if m < away.shape[1] else np.broadcast_to(np.arange(away.shape[1]), away.shape)
+        both = np.hstack([distance[rows], np.take_along_axis(away, chosen, axis=1)])
+        keep = np.argpartition(both, m - 1, axis=1)[:, :m]
+        distance[rows] = np.take_along_axis(both, keep, axis=1)
+        entry[rows] = np.take_along_axis(np.hstack([entry[rows], chosen + start]), keep, axis=1)
     row, place = np.nonzero(np.isfinite(distance))
-    entry = chosen[row, place]
-    sizes = bounds[entry + 1] - bounds[entry]
-    ends = np.cumsum(sizes)
-    which = np.arange(sizes.sum()) + np.repeat(bounds[entry] - (ends - sizes), sizes)
-    values = pa.StructArray.from_arrays([pa.array(np.repeat(distance[row, place], sizes)), ids.take(pa.array(which))], names=["distance", "id"])
+    found = entry[row, place]
+    sizes = block.bounds[found + 1] - block.bounds[found]
+    stops = np.cumsum(sizes)
+    which = np.arange(sizes.sum()) + np.repeat(block.bounds[found] - (stops - sizes), sizes)
+    values = pa.StructArray.from_arrays([pa.array(np.repeat(distance[row, place], sizes)), block.ids.take(pa.array(which))], names=["distance", "id"])
     cuts = np.r_[0, np.cumsum(np.bincount(row, weights=sizes, minlength=len(asked)))].astype(np.int32)
     near = pa.ListArray.from_arrays(pa.array(cuts), values)
-    return pa.RecordBatch.from_arrays([asked.column(2), near], schema=pa.schema([("node", pa.string()), ("near", NEAR)]))
+    return pa.RecordBatch.from_arrays([asked.column(3), near], schema=pa.schema([("node", pa.string()), ("near", NEAR)]))
 
 
 def similar(devices: DataFrame, m: int = 10) -> DataFrame:
@@ -182,13 +228,15 @@ def similar(devices: DataFrame, m: int = 10) -> DataFrame:
     centers = np.concatenate([block.matrix / block.norms[:, None] for block in model.blocks])
     shared, dim = spark.sparkContext.broadcast(centers), model.dim
     wanted = min(m, devices.count() - 1)
+    blocks = min(len(centers), max(BLOCKS, -(-n // BLOCK_ENTRIES)))
 
     def found(asking: DataFrame, most: int) -> DataFrame:
-        placed = index.mapInArrow(_placed(shared, dim, most, m), PLACED)
+        place = _placed(shared, dim, most, m, blocks)
+        placed = index.mapInArrow(place, PLACED)
         if asking is not index:
-            placed = placed.where("NOT asks").union(asking.mapInArrow(_placed(shared, dim, most, m), PLACED).where("asks"))
-        cells = placed.repartition("cell").sortWithinPartitions("cell", "asks")
-        best = cells.mapInArrow(_searched(dim, m), FOUND).groupBy("node").agg(F.flatten(F.collect_list("near")).alias("near"))
+            placed = placed.where("NOT asks").union(asking.mapInArrow(place, PLACED).where("asks"))
+        together = placed.repartition("place").sortWithinPartitions("place", "asks", "cell")
+        best = together.mapInArrow(_searched(shared, dim, most, m), FOUND).groupBy("node").agg(F.flatten(F.collect_list("near")).alias("near"))
         # Devices with the entry's own vector come first.
         own = F.transform("ids", lambda x: F.struct(F.lit(0.0).alias("distance"), x.alias("id")))
         others = F.coalesce("near", F.array().cast("array<struct<distance: double, id: string>>"))

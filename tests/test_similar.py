@@ -1,6 +1,9 @@
 """Similar devices against exact search. Vectors and ids are made up."""
 
+from types import SimpleNamespace
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from segmenter.operators import similar
@@ -70,3 +73,15 @@ def test_job_equals_exact_search_of_latest_vectors(spark, sf001):
         found.setdefault(r.device_id, []).append(r.distance)
     assert found.keys() == expected.keys()
     assert all(np.allclose(found[i], [d for _, d in expected[i]], atol=1e-9) for i in found)
+
+
+def test_entries_are_sent_no_more_often_with_more_cells():
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(50, 4))
+    rows = pa.RecordBatch.from_arrays(
+        [pa.array([f"n{i}" for i in range(50)]), pa.array([[f"d{i}"] for i in range(50)]), pa.array(vectors.tolist())], names=["node", "ids", "vector"]
+    )
+    for cells in (40, 400):
+        centers = SimpleNamespace(value=rng.normal(size=(cells, 4)))
+        placed = pa.Table.from_batches(similar._placed(centers, 4, cells, 10, similar.BLOCKS)(iter([rows])))
+        assert len(placed) == 50 * (similar.BLOCKS + similar.SLICES)
