@@ -169,3 +169,10 @@ def test_records_without_cluster_are_never_together(spark):
     assert row == apart and row.records == 5
     mixed = segment_jobs.adjusted_rand(spark.createDataFrame([(0, 0), (0, 1), (1, 1), (-1, -1), (-1, -1)], "first INT, second INT")).first()
     assert mixed == segment_jobs.adjusted_rand(spark.createDataFrame([(0, 0), (0, 1), (1, 1), (2, 2), (3, 3)], "first INT, second INT")).first()
+
+
+def test_inactive_devices_with_shorter_vectors_have_no_cluster(spark, mixed):
+    folder, cut = mixed
+    rows = {r.device_id: r for r in segment_jobs.fit_inactive_users(spark, folder, k=4)[0].collect()}
+    assert all((rows[name].cluster_id, rows[name].distance) == (-1, None) for name in cut)
+    assert sum(r.cluster_id >= 0 for r in rows.values()) == 30
