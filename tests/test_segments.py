@@ -176,3 +176,10 @@ def test_inactive_devices_with_shorter_vectors_have_no_cluster(spark, mixed):
     rows = {r.device_id: r for r in segment_jobs.fit_inactive_users(spark, folder, k=4)[0].collect()}
     assert all((rows[name].cluster_id, rows[name].distance) == (-1, None) for name in cut)
     assert sum(r.cluster_id >= 0 for r in rows.values()) == 30
+
+
+def test_cost_by_k_with_shorter_vectors(spark, mixed, points):
+    centers, passes = trained(points, 4)
+    distances = nearest(np.array(list(points.values())), centers)[1]
+    row = model_jobs.cost_by_k(spark, mixed[0], ks=(4,)).first()
+    assert row[:2] == (4, passes) and np.allclose(row[2:], [distances.sum(), distances.mean()])
