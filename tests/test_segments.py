@@ -183,3 +183,11 @@ def test_cost_by_k_with_shorter_vectors(spark, mixed, points):
     distances = nearest(np.array(list(points.values())), centers)[1]
     row = model_jobs.cost_by_k(spark, mixed[0], ks=(4,)).first()
     assert row[:2] == (4, passes) and np.allclose(row[2:], [distances.sum(), distances.mean()])
+
+
+def test_saved_centers_are_trained_on_with_shorter_vectors(spark, mixed, points):
+    centers, _ = trained(points, 4)
+    saved = [("20240310", f"({i + 1},List({', '.join(map(str, c))}))") for i, c in enumerate(centers.tolist())]
+    spark.createDataFrame(saved, "run_day STRING, line STRING").write.parquet(f"{mixed[0]}/center_lines.parquet")
+    found = model_jobs.fit_from_saved_centers(spark, mixed[0]).orderBy("cluster_id").collect()
+    assert np.allclose([r.center for r in found], centers, atol=1e-3)
