@@ -191,3 +191,9 @@ def test_saved_centers_are_trained_on_with_shorter_vectors(spark, mixed, points)
     spark.createDataFrame(saved, "run_day STRING, line STRING").write.parquet(f"{mixed[0]}/center_lines.parquet")
     found = model_jobs.fit_from_saved_centers(spark, mixed[0]).orderBy("cluster_id").collect()
     assert np.allclose([r.center for r in found], centers, atol=1e-3)
+
+
+def test_numbered_centers_with_shorter_vectors(spark, mixed, points):
+    found = model_jobs.number_centers(spark, mixed[0], k=4).orderBy("center_no").collect()
+    assert [r.center_no for r in found] == [1, 2, 3, 4]
+    assert np.allclose([r.center for r in found], trained(points, 4)[0])
