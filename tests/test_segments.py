@@ -197,3 +197,8 @@ def test_numbered_centers_with_shorter_vectors(spark, mixed, points):
     found = model_jobs.number_centers(spark, mixed[0], k=4).orderBy("center_no").collect()
     assert [r.center_no for r in found] == [1, 2, 3, 4]
     assert np.allclose([r.center for r in found], trained(points, 4)[0])
+
+
+def test_resumed_training_with_shorter_vectors(spark, mixed, points):
+    found = model_jobs.resume_interrupted_training(spark, mixed[0], stop_after=1).orderBy("cluster_id").collect()
+    assert np.allclose([r.center for r in found], trained(points, 1000)[0])
