@@ -202,3 +202,8 @@ def test_numbered_centers_with_shorter_vectors(spark, mixed, points):
 def test_resumed_training_with_shorter_vectors(spark, mixed, points):
     found = model_jobs.resume_interrupted_training(spark, mixed[0], stop_after=1).orderBy("cluster_id").collect()
     assert np.allclose([r.center for r in found], trained(points, 1000)[0])
+
+
+def test_skipped_distances_with_shorter_vectors(spark, mixed, points):
+    rows = model_jobs.skipped_distances_by_pass(spark, mixed[0], k=4).collect()
+    assert len(rows) == trained(points, 4)[1] and all(0 <= r.skipped <= 1 for r in rows)
