@@ -207,3 +207,8 @@ def test_resumed_training_with_shorter_vectors(spark, mixed, points):
 def test_skipped_distances_with_shorter_vectors(spark, mixed, points):
     rows = model_jobs.skipped_distances_by_pass(spark, mixed[0], k=4).collect()
     assert len(rows) == trained(points, 4)[1] and all(0 <= r.skipped <= 1 for r in rows)
+
+
+def test_training_history_with_shorter_vectors(spark, mixed, points):
+    rows = model_jobs.training_history(spark, mixed[0]).collect()
+    assert [r.iteration for r in rows] == list(range(1, trained(points, 1000)[1] + 1)) and rows[-1].converged
